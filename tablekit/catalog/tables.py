@@ -46,7 +46,8 @@ def save_partitioned_table(
     """
     balanced = df.hint("rebalance", partition_by)
     balanced.write.mode(mode).format(fmt).partitionBy(partition_by).saveAsTable(name)
-    return df.sparkSession.table(name)
+    # A partitioned table lists its partition column last; read it back in the input's order.
+    return df.sparkSession.table(name).select(*df.columns)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -31,6 +31,10 @@ def facts(spark: SparkSession, warehouse: str) -> DataFrame:
     return warehouse_table(spark, warehouse, "daily_facts")
 
 
+# Every fact row, as stored: what a lossless export or copy must give back.
+ALL_FACTS_SQL = "SELECT * FROM daily_facts"
+
+
 # --- per-code report since a cutoff (the flagship) -------------------------------------------
 
 

@@ -44,6 +44,10 @@ def users(spark: SparkSession, warehouse: str) -> DataFrame:
     return warehouse_table(spark, warehouse, "users")
 
 
+# Every user row, as stored: what a copy or a fetch to the client must give back.
+ALL_USERS_SQL = "SELECT * FROM users"
+
+
 def scores(spark: SparkSession, warehouse: str) -> DataFrame:
     return warehouse_table(spark, warehouse, "scores")
 

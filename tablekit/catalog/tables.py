@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.sinks.files import spread_for_write
+
 
 def quote_identifier(name: str) -> str:
     """``a.b`` becomes ```a`.`b```; back-ticks inside a part are doubled."""
@@ -29,7 +31,7 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "pa
     The default mode replaces an older copy of the table, the usual way a nightly load
     refreshes its target. ``mode="error"`` refuses to replace.
     """
-    df.write.mode(mode).format(fmt).saveAsTable(name)
+    spread_for_write(df).write.mode(mode).format(fmt).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

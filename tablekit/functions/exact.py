@@ -21,7 +21,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -38,39 +38,51 @@ def is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def exact_terms(x: Column) -> dict[str, Column]:
-    """Columns ``k``, ``l0``, ``l1``, ``l2`` with ``x == (l0 + l1*2**18 + l2*2**36) * 2**-k``.
+def with_exact_terms(df: DataFrame, value: str, prefix: str = "__") -> DataFrame:
+    """``df`` plus columns ``<prefix>k``, ``<prefix>l0``, ``<prefix>l1``, ``<prefix>l2`` with
+    ``value == (l0 + l1*2**18 + l2*2**36) * 2**-k``.
 
     ``k`` is NULL for NULL, NaN and infinite values. Zero has ``k`` 0 and zero limbs. The
-    limbs carry the sign of ``x``.
+    limbs carry the sign of the value. Each step is its own projection, so the logarithm
+    and powers are computed once per row (Catalyst does not merge projections when that
+    would repeat a non-trivial expression) and the generated code stays small.
     """
-    a = F.abs(x)
-    e0 = F.floor(F.log2(a)).cast("int")
+    x = F.col(value)
+    a, e0, e, k, m = (f"{prefix}{n}" for n in ("abs", "e0", "e", "k", "m"))
+    staged = df.withColumns({a: F.when(is_finite(x), F.abs(x)), f"{prefix}neg": x < 0})
+    staged = staged.withColumn(e0, F.floor(F.log2(F.col(a))).cast("int"))
+    two = F.lit(2.0)
     # log2 may round across a power of two; one step either way fixes it.
-    e1 = (
-        F.when(a < F.pow(F.lit(2.0), e0), e0 - 1)
-        .when(a >= F.pow(F.lit(2.0), e0 + 1), e0 + 1)
-        .otherwise(e0)
+    staged = staged.withColumn(
+        e,
+        F.greatest(
+            F.when(F.col(a) < F.pow(two, F.col(e0)), F.col(e0) - 1)
+            .when(F.col(a) >= F.pow(two, F.col(e0) + 1), F.col(e0) + 1)
+            .otherwise(F.col(e0)),
+            F.lit(_MIN_NORMAL_EXPONENT),
+        ),
     )
-    e = F.greatest(e1, F.lit(_MIN_NORMAL_EXPONENT))
-    k = F.lit(52) - e
-    half = F.floor(k / 2).cast("int")
+    staged = staged.withColumn(
+        k,
+        F.when(F.col(a).isNull(), F.lit(None))
+        .when(F.col(a) == 0, F.lit(0))
+        .otherwise(F.lit(52) - F.col(e))
+        .cast("int"),
+    )
+    half = F.floor(F.col(k) / 2).cast("int")
     # Two power-of-two steps keep every factor finite; scaling by 2**j is exact.
-    m = (a * F.pow(F.lit(2.0), half) * F.pow(F.lit(2.0), k - half)).cast("bigint")
-    m = F.when(a == 0, F.lit(0).cast("bigint")).otherwise(m)
-    sign = F.when(x < 0, F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
-    finite = is_finite(x)
-
-    def limb(shift: int) -> Column:
-        part = F.shiftright(m, shift).bitwiseAND(F.lit(_LIMB_MASK)) if shift < 36 else F.shiftright(m, shift)
-        return F.when(finite, part * sign)
-
-    return {
-        "k": F.when(finite, F.when(a == 0, F.lit(0)).otherwise(k)).cast("int"),
-        "l0": limb(0),
-        "l1": limb(LIMB_BITS),
-        "l2": limb(2 * LIMB_BITS),
-    }
+    staged = staged.withColumn(
+        m, (F.col(a) * F.pow(two, half) * F.pow(two, F.col(k) - half)).cast("bigint")
+    )
+    sign = F.when(F.col(f"{prefix}neg"), F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
+    mcol = F.col(m)
+    return staged.withColumns(
+        {
+            f"{prefix}l0": mcol.bitwiseAND(F.lit(_LIMB_MASK)) * sign,
+            f"{prefix}l1": F.shiftright(mcol, LIMB_BITS).bitwiseAND(F.lit(_LIMB_MASK)) * sign,
+            f"{prefix}l2": F.shiftright(mcol, 2 * LIMB_BITS) * sign,
+        }
+    ).drop(a, e0, e, m, f"{prefix}neg")
 
 
 _COMBINED = StructType([StructField("total", DoubleType()), StructField("mean", DoubleType())])

@@ -23,22 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tablekit.functions.exact import exact_combine, exact_terms, is_finite
+from tablekit.functions.exact import exact_combine, is_finite, with_exact_terms
 
 
 def value_partials(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per ``keys`` and value scale: row and value counts, limb sums, min, max, and the IEEE
     sum of the non-finite values (NaN, infinities). Internal columns start with ``__``."""
     x = F.col(value)
-    terms = exact_terms(x)
-    rows = df.select(
-        *[F.col(k) for k in keys],
-        x.alias("__v"),
-        terms["k"].alias("__k"),
-        terms["l0"].alias("__l0"),
-        terms["l1"].alias("__l1"),
-        terms["l2"].alias("__l2"),
-        (x.isNotNull() & ~is_finite(x)).alias("__odd"),
+    rows = with_exact_terms(
+        df.select(*[F.col(k) for k in keys], x.alias("__v"), (x.isNotNull() & ~is_finite(x)).alias("__odd")),
+        "__v",
     )
     v = F.col("__v")
     return rows.groupBy(*keys, "__k").agg(

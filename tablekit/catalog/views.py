@@ -18,12 +18,16 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def sql_query(spark: SparkSession, text: str, args: dict[str, Any] | None = None) -> DataFrame:
+def sql_query(
+    spark: SparkSession, text: str, args: dict[str, Any] | None = None, **frames: DataFrame
+) -> DataFrame:
     """Run any Spark SQL query text and return its rows as a lazy DataFrame.
 
     ``args`` binds named parameters (``:name`` in the text) as literals, which keeps user
-    values out of the SQL text itself.
+    values out of the SQL text itself. ``frames`` binds DataFrames to ``{name}``
+    placeholders for this one statement, without leaving views in the session that could
+    shadow catalog tables of the same name.
     """
     if args:
-        return spark.sql(text, args=args)
-    return spark.sql(text)
+        return spark.sql(text, args=args, **frames)
+    return spark.sql(text, **frames)

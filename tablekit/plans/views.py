@@ -66,13 +66,19 @@ def greeting(spark: SparkSession, warehouse: str) -> DataFrame:
 
 CODES_BY_ROWS_QUERY = """
 SELECT colonne1, count(*) AS n_rows, count(DISTINCT date) AS n_dates
-FROM daily_facts GROUP BY colonne1 ORDER BY n_rows DESC, colonne1
+FROM {daily_facts} GROUP BY colonne1 ORDER BY n_rows DESC, colonne1
 """
+CODES_BY_ROWS_SQL = CODES_BY_ROWS_QUERY.replace("{daily_facts}", "daily_facts")
+
+WAREHOUSE_TABLES = ("daily_facts", "users", "scores", "csv_lines")
 
 
 def any_sql_over_warehouse(spark: SparkSession, warehouse: str, text: str = CODES_BY_ROWS_QUERY) -> DataFrame:
-    """Register the warehouse tables under their own names and run SQL ``text`` over them."""
-    register_view(facts(spark, warehouse), "daily_facts")
-    register_view(scores(spark, warehouse), "scores")
-    register_view(spark.read.parquet(table_path(warehouse, "users")), "users")
-    return sql_query(spark, text)
+    """Run SQL ``text`` over the warehouse tables, which it names as ``{daily_facts}``,
+    ``{users}``, ``{scores}`` and ``{csv_lines}``; only the tables it names are read."""
+    frames = {
+        name: spark.read.parquet(table_path(warehouse, name))
+        for name in WAREHOUSE_TABLES
+        if "{" + name + "}" in text
+    }
+    return sql_query(spark, text, **frames)

@@ -92,7 +92,7 @@ def users_by_qualified_and_bare_name(spark: SparkSession, warehouse: str) -> Dat
         bare = read_table(spark, "users")
     finally:
         spark.catalog.setCurrentDatabase(previous)
-    if bare.schema != qualified.schema or bare.inputFiles() != qualified.inputFiles():
+    if bare.schema != qualified.schema or set(bare.inputFiles()) != set(qualified.inputFiles()):
         raise RuntimeError("bare and qualified names resolved to different tables")
     return bare
 

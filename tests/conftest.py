@@ -125,3 +125,14 @@ def assert_same_multiset(actual, expected) -> None:
 def assert_same_sequence(actual, expected) -> None:
     difference = _first_difference(norm_rows(actual), norm_rows(expected))
     assert difference is None, difference
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``DataFrame.explain`` prints it."""
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("formatted")
+    return buffer.getvalue()

@@ -223,3 +223,41 @@ def facts_scalar_report(spark: SparkSession, warehouse: str) -> DataFrame:
 def sample_facts(spark: SparkSession, warehouse: str, seed: int | None = None) -> DataFrame:
     """About one percent of the fact rows, each kept independently."""
     return bernoulli_sample(facts(spark, warehouse), SAMPLE_FRACTION, seed)
+
+
+# --- load freshness ----------------------------------------------------------------------------
+
+# A record loaded more than this many days after its business date counts as late.
+LATE_AFTER_DAYS = 1
+
+
+def late_arrivals(daily_facts: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per business date: ``n_rows``, ``n_late`` (loaded more than ``late_after_days`` days
+    after the date) and ``max_delay_days``, in date order with the NULL date last.
+
+    A date's report is final only once its late rows have arrived; this shows how much of
+    each date came late and how late. Repeated deliveries count every time.
+    """
+    delay = F.datediff(F.to_date(F.col("loaded_at")), F.col("date")).cast("bigint")
+    return (
+        daily_facts.select("date", delay.alias("delay"))
+        .groupBy("date")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count(F.when(F.col("delay") > late_after_days, 1)).alias("n_late"),
+            F.max("delay").alias("max_delay_days"),
+        )
+        .orderBy(F.col("date").asc_nulls_last())
+    )
+
+
+LATE_ARRIVALS_SQL = """
+SELECT date, count(*) AS n_rows,
+       count(*) FILTER (WHERE date_diff('day', date, CAST(loaded_at AS DATE)) > 1) AS n_late,
+       max(date_diff('day', date, CAST(loaded_at AS DATE))) AS max_delay_days
+FROM daily_facts GROUP BY date ORDER BY date NULLS LAST
+"""
+
+
+def late_arrivals_per_date(spark: SparkSession, warehouse: str) -> DataFrame:
+    return late_arrivals(facts(spark, warehouse))

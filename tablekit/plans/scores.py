@@ -306,3 +306,36 @@ def scores_by_value(spark: SparkSession, warehouse: str) -> DataFrame:
 SCORES_WITH_NAMES_SQL = """
 SELECT s.user_id, s.score, s.scored_at, u.name FROM scores s LEFT JOIN users u ON s.user_id = u.id
 """
+
+
+# Number of users in the ranking by total score.
+TOP_USERS = 10
+
+
+def top_users(user_rows: DataFrame, score_rows: DataFrame, k: int = TOP_USERS) -> DataFrame:
+    """The ``k`` users with the highest total score: ``id``, ``name``, ``total_score``.
+
+    Scores are summed per user before the join, so the hot user costs one row per task; the
+    join then pairs at most one row per user, and sort plus limit keeps only ``k`` rows per
+    task. Users without a non-NULL score are not ranked; ties go to the smaller id.
+    """
+    totals = (
+        score_rows.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.sum("score").alias("total_score"))
+        .where(F.col("total_score").isNotNull())
+    )
+    ranked = user_rows.select("id", "name").join(totals, F.col("id") == F.col("user_id"), "inner")
+    return ranked.select("id", "name", "total_score").orderBy(F.col("total_score").desc(), F.col("id")).limit(k)
+
+
+TOP_USERS_SQL = """
+SELECT u.id, u.name, t.total_score
+FROM users u JOIN (SELECT user_id, sum(score) AS total_score FROM scores
+                   WHERE user_id IS NOT NULL GROUP BY user_id) t ON u.id = t.user_id
+WHERE t.total_score IS NOT NULL ORDER BY t.total_score DESC, u.id LIMIT 10
+"""
+
+
+def top_users_by_total_score(spark: SparkSession, warehouse: str) -> DataFrame:
+    return top_users(users(spark, warehouse), scores(spark, warehouse))

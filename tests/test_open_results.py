@@ -143,3 +143,13 @@ def test_greeting_is_one_row(spark, sf):
 def test_bucket_order_puts_null_last(spark, odd):
     cats = [r.category for r in scores.score_bucket_stats(spark, odd).collect()]
     assert cats == sorted(c for c in cats if c is not None) + [None] * cats.count(None)
+
+
+def test_ordered_reports_keep_their_order(spark, sf):
+    from tests.conftest import assert_same_sequence, duck
+
+    assert_same_sequence(facts.late_arrivals_per_date(spark, sf).collect(), duck(facts.LATE_ARRIVALS_SQL, sf))
+    assert_same_sequence(scores.top_users_by_total_score(spark, sf).collect(), duck(scores.TOP_USERS_SQL, sf))
+    assert_same_sequence(facts.date_report_since_cutoff(spark, sf).collect(), duck(facts.DATE_REPORT_SQL, sf))
+    totals = [r.total for r in facts.code_report_since_cutoff(spark, sf).collect()]
+    assert totals == sorted(totals, reverse=True)

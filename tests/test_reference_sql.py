@@ -50,6 +50,9 @@ CASES = [
     (extract.streaming_daily_extract, facts.EXTRACT_SINCE_SQL),
     (report.streaming_code_report, facts.CODE_REPORT_SQL),
     (enrich.streaming_scores_enrich, scores.SCORES_WITH_NAMES_SQL),
+    (facts.late_arrivals_per_date, facts.LATE_ARRIVALS_SQL),
+    (scores.top_users_by_total_score, scores.TOP_USERS_SQL),
+    (views.any_sql_over_warehouse, views.CODES_BY_ROWS_SQL),
 ]
 
 

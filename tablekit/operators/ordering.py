@@ -21,7 +21,7 @@ def sort_by(
     A global sort range-partitions the rows on the sort key. A key with few distinct values
     (a score from 0 to 1000) would put each value's rows in a single task; ``tiebreak``
     columns refine the key so the range partitioner can split a frequent value across tasks.
-    They only order rows that the contract leaves unordered.
+    They only order rows whose order the caller left open.
     """
     return df.orderBy(_order(column, descending), *[F.col(t).asc_nulls_last() for t in tiebreak])
 

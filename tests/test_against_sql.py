@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Every job whose rows SQL can state returns the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -61,13 +61,13 @@ def _ids():
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=_ids())
-def test_matches_reference_sql(spark, sf01, job, sql):
+def test_matches_sql(spark, sf01, job, sql):
     actual = job(spark, sf01)
     expected = duck(sql, sf01)
     assert_same_multiset(actual.collect(), expected)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=_ids())
-def test_matches_reference_sql_on_odd_tables(spark, odd, job, sql):
+def test_matches_sql_on_odd_tables(spark, odd, job, sql):
     actual = job(spark, odd)
     assert_same_multiset(actual.collect(), duck(sql, odd))

@@ -29,11 +29,33 @@ def _finish(partials: DataFrame) -> DataFrame:
     return summary.select("colonne1", F.col("n_rows").alias("total"), F.col("mean_value").alias("moyenne"))
 
 
+def _committed_versions(spark: SparkSession, reports: str) -> list[tuple[int, str]]:
+    """``(epoch, path)`` of every published report folder that finished its commit."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(reports)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = []
+    for epoch_dir in fs.listStatus(root):
+        name = epoch_dir.getPath().getName()
+        if not (epoch_dir.isDirectory() and name.startswith("epoch=")):
+            continue
+        for run_dir in fs.listStatus(epoch_dir.getPath()):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(run_dir.getPath(), "_SUCCESS")):
+                versions.append((int(name[len("epoch="):]), run_dir.getPath().toString()))
+    return versions
+
+
 def latest_report(spark: SparkSession, reports: str) -> DataFrame:
-    """The most recently published report under folder ``reports``."""
-    versions = spark.read.parquet(reports)
-    newest = versions.agg(F.max(F.struct("epoch", "run")).alias("v")).select("v.epoch", "v.run")
-    return versions.join(newest, ["epoch", "run"]).select(*REPORT_COLUMNS)
+    """The most recently published report under folder ``reports``.
+
+    Only folder names are listed to find the newest committed version, and only that
+    version is read, however many batches have been published.
+    """
+    versions = _committed_versions(spark, reports)
+    if not versions:
+        raise FileNotFoundError(f"no report has been published under {reports}")
+    _, path = max(versions)
+    return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
 def stream_code_report(

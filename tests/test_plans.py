@@ -28,3 +28,33 @@ def test_user_summary_aggregates_before_joining(spark, sf001):
     plan = plan_text(scores.summarise_users(spark, sf001))
     first_join = min(plan.find("Join"), plan.find("BroadcastHashJoin") if "BroadcastHashJoin" in plan else len(plan))
     assert "HashAggregate" in plan and plan.find("HashAggregate") > first_join
+
+
+def test_left_join_with_a_hot_right_key_splits_into_inner_and_anti(spark, sf001):
+    plan = plan_text(scores.attach_score_events(spark, sf001))
+    assert "Union" in plan and "LeftAnti" in plan and "Inner" in plan
+    assert "LeftOuter" not in plan
+
+
+def test_score_sort_refines_its_range_partitioning(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(scores.scores_by_value(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "rangepartitioning(score" in plan and "scored_at" in plan.split("rangepartitioning(score", 1)[1][:200]
+
+
+def test_partitioned_save_writes_few_files_per_date(spark, sf001):
+    import os
+
+    from tablekit.plans import warehouse_catalog
+
+    table = warehouse_catalog.partitioned_facts(spark, sf001)
+    folders = {}
+    for path in table.inputFiles():
+        folder = os.path.dirname(path)
+        folders[folder] = folders.get(folder, 0) + 1
+    n_dates = table.select("date").distinct().count()
+    assert len(folders) == n_dates
+    assert max(folders.values()) <= 2

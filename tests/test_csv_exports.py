@@ -72,7 +72,7 @@ def expected_outcome(files):
     valid, rejected = [], []
     for name, lines in files.items():
         for line_no, line in lines:
-            text = line.removeprefix("﻿").removesuffix("\r")
+            text = line.removeprefix("\ufeff").removesuffix("\r")
             if line_no == 1 or text == "":
                 continue
             fields = split_fields(text)
@@ -131,7 +131,7 @@ def test_csv_view_reads_every_record_as_text(spark, exports):
     expected = []
     for lines in files.values():
         for line_no, line in lines:
-            text = line.removeprefix("﻿").removesuffix("\r")
+            text = line.removeprefix("\ufeff").removesuffix("\r")
             if line_no == 1 or text == "":
                 continue
             fields = next(csv.reader(io.StringIO(text)))

@@ -10,12 +10,14 @@ trigger keeps the query running instead.
 from tablekit.streaming.csv_ingest import stream_export_ingest
 from tablekit.streaming.enrich import stream_scores_with_names
 from tablekit.streaming.extract import stream_extract_since
-from tablekit.streaming.report import latest_report, stream_code_report
+from tablekit.streaming.report import latest_report, stream_code_report, stream_date_report, stream_report
 
 __all__ = [
     "latest_report",
     "stream_code_report",
+    "stream_date_report",
     "stream_export_ingest",
     "stream_extract_since",
+    "stream_report",
     "stream_scores_with_names",
 ]

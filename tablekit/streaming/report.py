@@ -1,6 +1,6 @@
-"""Keep the per-code report since a cutoff up to date while fact rows arrive.
+"""Keep the per-code (or per-date) report since a cutoff up to date while fact rows arrive.
 
-The stateful part is :func:`tablekit.operators.value_partials`: per code and value scale,
+The stateful part is :func:`tablekit.operators.value_partials`: per key and value scale,
 counts and exact limb sums, kept in the state store across micro-batches with no time
 window, because late rows count however late they are. After each batch the complete state
 is finished into the report and published as a new folder ``epoch=<batch>/run=<token>``;
@@ -21,12 +21,9 @@ from tablekit.session import new_folder
 from tablekit.sources import table_path
 from tablekit.streaming.common import StreamSource, read_parquet_stream, run, start, table_stream_source
 
-REPORT_COLUMNS = ["colonne1", "total", "moyenne"]
-
-
-def _finish(partials: DataFrame) -> DataFrame:
-    summary = finish_value_partials(partials, ["colonne1"])
-    return summary.select("colonne1", F.col("n_rows").alias("total"), F.col("mean_value").alias("moyenne"))
+def _finish(partials: DataFrame, key: str) -> DataFrame:
+    summary = finish_value_partials(partials, [key])
+    return summary.select(key, F.col("n_rows").alias("total"), F.col("mean_value").alias("moyenne"))
 
 
 def _committed_versions(spark: SparkSession, reports: str) -> list[tuple[int, str]]:
@@ -55,33 +52,56 @@ def latest_report(spark: SparkSession, reports: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no report has been published under {reports}")
     _, path = max(versions)
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+    return spark.read.parquet(path)
 
 
-def stream_code_report(
+def stream_report(
     spark: SparkSession,
     source: StreamSource,
     reports: str,
     checkpoint: str,
+    key: str = "colonne1",
     cutoff: str = REPORT_CUTOFF,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the streaming report over ``source``; return the latest published report."""
+    """Run the streaming report per ``key`` over ``source``; return the latest published report.
+
+    ``key, total, moyenne``: rows dated from ``cutoff`` on, counted per key with the exact
+    mean of ``colonne2``.
+    """
     rows = at_least_day(read_parquet_stream(spark, source, max_files_per_trigger), "date", cutoff)
-    partials = value_partials(rows.select("colonne1", "colonne2"), ["colonne1"], "colonne2")
+    partials = value_partials(rows.select(key, "colonne2"), [key], "colonne2")
     token = "r" + uuid.uuid4().hex[:12]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _finish(batch).write.mode("errorifexists").parquet(f"{reports}/epoch={batch_id}/run={token}")
+        _finish(batch, key).write.mode("errorifexists").parquet(f"{reports}/epoch={batch_id}/run={token}")
 
     writer = partials.writeStream.outputMode("complete").foreachBatch(publish)
     run(start(writer, checkpoint, available_now), available_now)
     return latest_report(spark, reports)
 
 
+def stream_code_report(spark: SparkSession, source: StreamSource, reports: str, checkpoint: str, **options) -> DataFrame:
+    """The per-code report as a stream: ``colonne1, total, moyenne``, largest total first."""
+    report = stream_report(spark, source, reports, checkpoint, key="colonne1", **options)
+    return report.orderBy(F.col("total").desc())
+
+
+def stream_date_report(spark: SparkSession, source: StreamSource, reports: str, checkpoint: str, **options) -> DataFrame:
+    """The per-date report as a stream: ``date, total, moyenne``, in date order."""
+    return stream_report(spark, source, reports, checkpoint, key="date", **options).orderBy("date")
+
+
 def streaming_code_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """Stream ``daily_facts`` through the per-code report from 2024-01-01."""
     root = new_folder(spark, "stream-report")
     source = table_stream_source(spark, table_path(warehouse, "daily_facts"))
     return stream_code_report(spark, source, f"{root}/reports", f"{root}/checkpoint")
+
+
+def streaming_date_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Stream ``daily_facts`` through the per-date report from 2024-01-01."""
+    root = new_folder(spark, "stream-date-report")
+    source = table_stream_source(spark, table_path(warehouse, "daily_facts"))
+    return stream_date_report(spark, source, f"{root}/reports", f"{root}/checkpoint")

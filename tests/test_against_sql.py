@@ -49,6 +49,7 @@ CASES = [
     (warehouse_catalog.create_daily_counts, facts.COUNT_PER_DATE_SQL),
     (extract.streaming_daily_extract, facts.EXTRACT_SINCE_SQL),
     (report.streaming_code_report, facts.CODE_REPORT_SQL),
+    (report.streaming_date_report, facts.DATE_REPORT_SQL),
     (enrich.streaming_scores_enrich, scores.SCORES_WITH_NAMES_SQL),
     (facts.late_arrivals_per_date, facts.LATE_ARRIVALS_SQL),
     (scores.top_users_by_total_score, scores.TOP_USERS_SQL),

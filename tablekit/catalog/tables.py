@@ -6,6 +6,8 @@ dots or spaces cannot change a statement's meaning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,11 +73,15 @@ def list_databases(spark: SparkSession) -> DataFrame:
     return spark.sql("SHOW DATABASES").select(F.col("namespace"))
 
 
-def list_tables(spark: SparkSession, database: str) -> DataFrame:
+def list_tables(spark: SparkSession, database: str, names: Sequence[str] | None = None) -> DataFrame:
     """The tables of ``database``: ``namespace``, ``tableName``, ``isTemporary``.
 
+    ``names`` limits the listing to those table names (``SHOW TABLES ... LIKE 'a|b'``).
     ``SHOW TABLES`` also lists the session's temporary views; they belong to no database,
     so they are left out.
     """
-    shown = spark.sql(f"SHOW TABLES IN {quote_identifier(database)}")
+    statement = f"SHOW TABLES IN {quote_identifier(database)}"
+    if names:
+        statement += " LIKE '" + "|".join(n.replace("'", "") for n in names) + "'"
+    shown = spark.sql(statement)
     return shown.where(~F.col("isTemporary")).select("namespace", "tableName", "isTemporary")

@@ -49,13 +49,20 @@ def databases_after_saving_facts(spark: SparkSession, warehouse: str) -> DataFra
     return list_databases(spark)
 
 
+WAREHOUSE_TABLES = ("daily_facts", "users", "scores")
+
+
 def tables_of_warehouse_database(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Save ``daily_facts``, ``users`` and ``scores`` in ``warehouse_db``, then list its tables."""
+    """Save ``daily_facts``, ``users`` and ``scores`` in ``warehouse_db``, then list them.
+
+    The listing is limited to the three saved names, because other jobs keep their own
+    tables (daily counts, the date-partitioned copy) in the same database.
+    """
     db = warehouse_database(spark)
     save_table(facts(spark, warehouse), f"{db}.daily_facts")
     save_table(users(spark, warehouse), f"{db}.users")
     save_table(scores(spark, warehouse), f"{db}.scores")
-    return list_tables(spark, db)
+    return list_tables(spark, db, WAREHOUSE_TABLES)
 
 
 DAILY_COUNTS_QUERY = "SELECT date, count(*) AS total FROM {source} GROUP BY date"

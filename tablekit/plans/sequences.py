@@ -37,6 +37,10 @@ BUCKETS = 5
 ITEMS_VIEW = "items_view"
 
 
+# The ids 1 to n for the fact table, as SQL over a view of it.
+FACTS_SEQUENCE_SQL = "SELECT row_number() OVER () AS id FROM daily_facts"
+
+
 def facts_sequence(spark: SparkSession, warehouse: str) -> DataFrame:
     """Ids 1 to n, n the number of fact rows, repeats included."""
     return sequence_like(facts(spark, warehouse))
@@ -61,6 +65,12 @@ def powers(ids: DataFrame, up_to: int = POWERS_UP_TO) -> DataFrame:
     return select_columns(derived.where(i <= up_to), "id", "squared", "cubed", "is_even")
 
 
+POWERS_SQL = """
+WITH ids AS (SELECT row_number() OVER () AS id FROM daily_facts)
+SELECT id, id * id AS squared, id * id * id AS cubed, id % 2 = 0 AS is_even FROM ids WHERE id <= 20
+"""
+
+
 def powers_report(spark: SparkSession, warehouse: str) -> DataFrame:
     return powers(facts_sequence(spark, warehouse))
 
@@ -87,6 +97,14 @@ def bucket_statistics(ids: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     )
 
 
+BUCKET_STATISTICS_SQL = """
+WITH ids AS (SELECT row_number() OVER () AS id FROM daily_facts)
+SELECT id % 5 AS category, count(*) AS count, sum(2 * id)::BIGINT AS sum_value, avg(2 * id) AS avg_value,
+       min(2 * id) AS min_value, max(2 * id) AS max_value
+FROM ids GROUP BY 1 ORDER BY 1
+"""
+
+
 def bucket_stats_report(spark: SparkSession, warehouse: str) -> DataFrame:
     return bucket_statistics(facts_sequence(spark, warehouse))
 

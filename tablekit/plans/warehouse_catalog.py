@@ -50,6 +50,10 @@ def databases_after_saving_facts(spark: SparkSession, warehouse: str) -> DataFra
 
 
 WAREHOUSE_TABLES = ("daily_facts", "users", "scores")
+SAVED_TABLES_SQL = """
+SELECT 'warehouse_db' AS namespace, name AS tableName, false AS isTemporary
+FROM (VALUES ('daily_facts'), ('users'), ('scores')) saved(name)
+"""
 
 
 def tables_of_warehouse_database(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablekit.plans import exports, facts, scores, views, warehouse_catalog
+from tablekit.plans import exports, facts, scores, sequences, views, warehouse_catalog
 from tablekit.streaming import enrich, extract, report
 from tests.conftest import assert_same_multiset, duck
 
@@ -54,6 +54,10 @@ CASES = [
     (facts.late_arrivals_per_date, facts.LATE_ARRIVALS_SQL),
     (scores.top_users_by_total_score, scores.TOP_USERS_SQL),
     (views.any_sql_over_warehouse, views.CODES_BY_ROWS_SQL),
+    (sequences.facts_sequence, sequences.FACTS_SEQUENCE_SQL),
+    (sequences.powers_report, sequences.POWERS_SQL),
+    (sequences.bucket_stats_report, sequences.BUCKET_STATISTICS_SQL),
+    (warehouse_catalog.tables_of_warehouse_database, warehouse_catalog.SAVED_TABLES_SQL),
 ]
 
 

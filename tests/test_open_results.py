@@ -153,3 +153,35 @@ def test_ordered_reports_keep_their_order(spark, sf):
     assert_same_sequence(facts.date_report_since_cutoff(spark, sf).collect(), duck(facts.DATE_REPORT_SQL, sf))
     totals = [r.total for r in facts.code_report_since_cutoff(spark, sf).collect()]
     assert totals == sorted(totals, reverse=True)
+
+
+def test_qualified_preview_rows_come_from_the_table(spark, sf):
+    from tablekit.plans import warehouse_catalog
+
+    rows = warehouse_catalog.preview_qualified_facts(spark, sf).collect()
+    table = {tuple(r.values()) for r in _rows(sf, "daily_facts")}
+    assert len(rows) == 10 and all(tuple(r) in table for r in rows)
+    assert list(rows[0].asDict()) == ["row_id", "date", "colonne1", "colonne2", "colonne3", "loaded_at"]
+
+
+def test_generated_users_join_generated_scores(spark):
+    from pyspark.sql import functions as F
+
+    from tablekit.functions import checked_multiply, prefixed
+
+    users = sequence(spark, 10).select("id", prefixed("user_", F.col("id")).alias("name"), F.lit(None).cast("timestamp_ntz").alias("created_at"))
+    score_rows = sequence(spark, 15).select(
+        F.col("id").alias("user_id"), checked_multiply(F.col("id"), 10).alias("score"), F.lit(None).cast("timestamp_ntz").alias("scored_at")
+    )
+    rows = scores.users_with_score_events(users, score_rows).select("id", "name", "score").collect()
+    assert len(rows) == 10 and all(r.score is not None for r in rows)
+    assert sum(r.score for r in rows) == 550 and {r.name for r in rows} == {f"user_{i}" for i in range(1, 11)}
+
+
+def test_labelled_items_over_a_hundred_ids(spark):
+    from tablekit.catalog import register_view, sql_query
+
+    register_view(sequences.labelled_items(sequence(spark, 100)), "items_100")
+    rows = sql_query(spark, "SELECT label, value FROM items_100 WHERE value > 500 LIMIT 10").collect()
+    assert len(rows) == 10
+    assert all(51 <= int(r.label.removeprefix("item_")) <= 100 and r.value == 10 * int(r.label[5:]) for r in rows)

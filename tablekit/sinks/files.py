@@ -55,6 +55,11 @@ def write_parquet(df: DataFrame, path: str, mode: str | None = None) -> None:
     spread_for_write(df).write.mode(mode or "errorifexists").parquet(path)
 
 
+def write_parquet_partitioned(df: DataFrame, path: str, column: str, mode: str | None = None) -> None:
+    """Write ``df`` as Parquet into ``path`` with one sub-folder per value of ``column``."""
+    spread_for_write(df).write.mode(mode or "errorifexists").partitionBy(column).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, mode: str | None = None) -> None:
     """Write ``df`` as CSV with a header line in each part file; see the module notes."""
     spread_for_write(df).write.mode(mode or "errorifexists").options(**CSV_OPTIONS).csv(path)

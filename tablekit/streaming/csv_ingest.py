@@ -1,11 +1,11 @@
 """Validate and load CSV export files as they land in a folder.
 
-Two streaming queries watch the landing folder: one appends the valid records to a Parquet
-folder, the other appends the rejected lines with their reason to a quarantine folder. Each
-has its own checkpoint and file sink, so each file is loaded exactly once into each output
-even across a stop and restart. The file source remembers the names it has read, so a file
-landing again under the same name is not loaded twice; ``maxFileAge`` is raised so that
-memory does not expire after the default week.
+One streaming query watches the landing folder and appends every parsed candidate to a
+Parquet file sink partitioned by outcome: ``outcome=valid`` holds the typed records and
+``outcome=rejected`` the quarantine with raw lines and reasons. Each micro-batch commits
+both parts together, exactly once, even across a stop and restart. The file source
+remembers the names it has read, so a file landing again under the same name is not loaded
+twice; ``maxFileAge`` is raised so that this memory does not expire after the default week.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.plans.csv_ingest import rejected_lines, valid_records
+from tablekit.plans.csv_ingest import OUTCOME, loaded_records, quarantined_lines, with_outcome
 from tablekit.sources.lines import lines_of_files
 from tablekit.streaming.common import run, start
 
@@ -33,21 +33,13 @@ def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int |
 def stream_export_ingest(
     spark: SparkSession,
     landing: str,
-    valid_folder: str,
-    quarantine_folder: str,
+    output: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Run both queries; return the valid records and the quarantine as committed so far."""
-    queries = []
-    for name, transform, folder in (
-        ("valid", valid_records, valid_folder),
-        ("quarantine", rejected_lines, quarantine_folder),
-    ):
-        rows = transform(landed_lines(spark, landing, max_files_per_trigger))
-        writer = rows.writeStream.format("parquet").outputMode("append")
-        queries.append(start(writer, f"{checkpoint}/{name}", available_now, folder))
-    for query in queries:
-        run(query, available_now)
-    return spark.read.parquet(valid_folder), spark.read.parquet(quarantine_folder)
+    """Run the ingest over ``landing``; return the valid records and the quarantine so far."""
+    rows = with_outcome(landed_lines(spark, landing, max_files_per_trigger))
+    writer = rows.writeStream.format("parquet").outputMode("append").partitionBy(OUTCOME)
+    run(start(writer, checkpoint, available_now, output), available_now)
+    return loaded_records(spark, output), quarantined_lines(spark, output)

@@ -12,7 +12,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from tablekit.plans.csv_ingest import ingest_export_folder, quarantine_of_export_folder
+from tablekit.plans.csv_ingest import ingest_export_folder, quarantine_of_export_folder, quarantined_lines
 from tablekit.session import new_folder
 from tablekit.sources import read_csv_as_view, read_export_lines
 from tests.conftest import assert_same_multiset
@@ -112,18 +112,22 @@ def test_lines_are_read_back_with_numbers(spark, exports):
 def test_valid_records_and_quarantine_match_the_rules(spark, exports):
     folder, files = exports
     valid, rejected = expected_outcome(files)
-    loaded = ingest_export_folder(spark, folder)
+    output = new_folder(spark, "ingest")
+    loaded = ingest_export_folder(spark, folder, output)
     assert_same_multiset(loaded.collect(), valid)
+    assert_same_multiset(quarantined_lines(spark, output).collect(), rejected)
     assert_same_multiset(quarantine_of_export_folder(spark, folder).collect(), rejected)
     assert {r[3] for r in rejected} <= {"field_count", "bad_date", "bad_number"}
+    parts = sorted(os.listdir(output.removeprefix("file:")))
+    assert "outcome=valid" in parts and "outcome=rejected" in parts
 
 
-def test_ingest_refuses_existing_output_folders(spark, exports):
+def test_ingest_refuses_an_existing_output_folder(spark, exports):
     folder, _ = exports
     out = new_folder(spark, "ingest-twice")
-    ingest_export_folder(spark, folder, out + "/valid", out + "/quarantine")
+    ingest_export_folder(spark, folder, out)
     with pytest.raises(Exception):
-        ingest_export_folder(spark, folder, out + "/valid", out + "/quarantine-2")
+        ingest_export_folder(spark, folder, out)
 
 
 def test_csv_view_reads_every_record_as_text(spark, exports):

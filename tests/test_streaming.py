@@ -90,15 +90,15 @@ def test_csv_ingest_loads_each_file_once(spark, odd, scratch):
     names = sorted(os.listdir(files_dir))
     landing = f"{scratch}/landing"
     os.makedirs(landing)
-    valid_out, quarantine_out, ck = f"{scratch}/valid", f"{scratch}/quarantine", f"{scratch}/ck"
+    output, ck = f"{scratch}/output", f"{scratch}/ck"
     for name in names[: len(names) // 2]:
         shutil.copy(os.path.join(files_dir, name), landing)
-    stream_export_ingest(spark, landing, valid_out, quarantine_out, ck, max_files_per_trigger=2)
+    stream_export_ingest(spark, landing, output, ck, max_files_per_trigger=2)
     for name in names[len(names) // 2:]:
         shutil.copy(os.path.join(files_dir, name), landing)
     # A file landing again under the same name is not loaded twice.
     shutil.copy(os.path.join(files_dir, names[0]), landing)
-    valid, quarantine = stream_export_ingest(spark, landing, valid_out, quarantine_out, ck)
+    valid, quarantine = stream_export_ingest(spark, landing, output, ck)
     lines = read_export_lines(spark, files_dir)
     assert_same_multiset(valid.collect(), valid_records(lines).collect())
     assert_same_multiset(quarantine.collect(), quarantine_of_export_folder(spark, files_dir).collect())

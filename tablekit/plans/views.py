@@ -53,13 +53,17 @@ def replaced_scores_view(spark: SparkSession, warehouse: str) -> DataFrame:
     return sql_query(spark, f"SELECT * FROM {SCORES_VIEW}")
 
 
-GREETING_QUERY = f"SELECT 'Hello from Spark!' AS message FROM {FACTS_VIEW} LIMIT 1"
-GREETING_SQL = "SELECT 'Hello from Spark!' AS message"
+GREETING_QUERY = f"SELECT DISTINCT 'Hello from Spark!' AS message FROM {FACTS_VIEW}"
+GREETING_SQL = "SELECT DISTINCT 'Hello from Spark!' AS message FROM daily_facts"
 
 
 def greeting(spark: SparkSession, warehouse: str) -> DataFrame:
     """The connection smoke test: one row, ``message = 'Hello from Spark!'``, computed by SQL
-    over ``daily_facts``. The limit stops the scan after the first row."""
+    over every row of ``daily_facts``.
+
+    ``DISTINCT`` returns the greeting once however many rows there are; the scan reads no
+    column, only row counts, and partial aggregation leaves one row per task.
+    """
     register_view(facts(spark, warehouse), FACTS_VIEW)
     return sql_query(spark, GREETING_QUERY)
 

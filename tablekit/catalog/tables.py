@@ -27,21 +27,23 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(statement)
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet") -> DataFrame:
+def save_table(df: DataFrame, name: str, mode: str = "errorifexists", fmt: str = "parquet") -> DataFrame:
     """Save ``df`` as catalog table ``name`` (``db.table`` or bare) and return a read of it.
 
-    The default mode replaces an older copy of the table, the usual way a nightly load
-    refreshes its target. ``mode="error"`` refuses to replace.
+    An existing table is an error unless the caller names a mode: ``overwrite`` replaces an
+    older copy, the usual way a nightly load refreshes its target.
     """
     spread_for_write(df).write.mode(mode).format(fmt).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
 def save_partitioned_table(
-    df: DataFrame, name: str, partition_by: str, mode: str = "overwrite", fmt: str = "parquet"
+    df: DataFrame, name: str, partition_by: str, mode: str = "errorifexists", fmt: str = "parquet"
 ) -> DataFrame:
     """Save ``df`` as a catalog table with one partition per value of ``partition_by``.
 
+    As with :func:`save_table`, an existing table is replaced only with ``mode="overwrite"``.
+
     Rows are rebalanced on the partition column before the write: with adaptive execution
     on, Spark splits values that hold too many rows and merges small ones, so each partition
     folder gets a few well-sized files instead of one file per task, and a hot value is spread

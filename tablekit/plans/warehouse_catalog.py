@@ -28,6 +28,8 @@ from tablekit.plans.scores import scores, users
 from tablekit.session import application_folder
 
 DATABASE = "warehouse_db"
+# The warehouse copies are refreshed on every run: an older copy of a table is replaced.
+REFRESH = "overwrite"
 # Tables made by create_daily_counts in this application, which a rerun may replace.
 _CREATED: set[tuple[str, str]] = set()
 
@@ -45,7 +47,7 @@ def databases_after_saving_facts(spark: SparkSession, warehouse: str) -> DataFra
     """Save ``daily_facts`` as ``warehouse_db.daily_facts`` (replacing it), then list the
     catalog's databases."""
     db = warehouse_database(spark)
-    save_table(facts(spark, warehouse), f"{db}.daily_facts")
+    save_table(facts(spark, warehouse), f"{db}.daily_facts", mode=REFRESH)
     return list_databases(spark)
 
 
@@ -63,9 +65,9 @@ def tables_of_warehouse_database(spark: SparkSession, warehouse: str) -> DataFra
     tables (daily counts, the date-partitioned copy) in the same database.
     """
     db = warehouse_database(spark)
-    save_table(facts(spark, warehouse), f"{db}.daily_facts")
-    save_table(users(spark, warehouse), f"{db}.users")
-    save_table(scores(spark, warehouse), f"{db}.scores")
+    save_table(facts(spark, warehouse), f"{db}.daily_facts", mode=REFRESH)
+    save_table(users(spark, warehouse), f"{db}.users", mode=REFRESH)
+    save_table(scores(spark, warehouse), f"{db}.scores", mode=REFRESH)
     return list_tables(spark, db, WAREHOUSE_TABLES)
 
 
@@ -95,7 +97,7 @@ def users_by_qualified_and_bare_name(spark: SparkSession, warehouse: str) -> Dat
     ``users`` with ``warehouse_db`` current; return the rows, having checked both reads
     name the same table."""
     db = warehouse_database(spark)
-    save_table(users(spark, warehouse), f"{db}.users")
+    save_table(users(spark, warehouse), f"{db}.users", mode=REFRESH)
     qualified = read_table(spark, f"{db}.users")
     previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(db)
@@ -111,7 +113,7 @@ def users_by_qualified_and_bare_name(spark: SparkSession, warehouse: str) -> Dat
 def partitioned_facts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Save ``daily_facts`` as ``warehouse_db.daily_facts_by_date``, one partition per date."""
     db = warehouse_database(spark)
-    return save_partitioned_table(facts(spark, warehouse), f"{db}.daily_facts_by_date", "date")
+    return save_partitioned_table(facts(spark, warehouse), f"{db}.daily_facts_by_date", "date", mode=REFRESH)
 
 
 def partitioned_facts_since(spark: SparkSession, cutoff: str = REPORT_CUTOFF) -> DataFrame:
@@ -125,5 +127,5 @@ PREVIEW_QUERY = f"SELECT * FROM {DATABASE}.daily_facts LIMIT 10"
 def preview_qualified_facts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Ten rows of ``warehouse_db.daily_facts`` by SQL, all columns, saving the table first."""
     db = warehouse_database(spark)
-    save_table(facts(spark, warehouse), f"{db}.daily_facts")
+    save_table(facts(spark, warehouse), f"{db}.daily_facts", mode=REFRESH)
     return sql_query(spark, PREVIEW_QUERY)

@@ -121,3 +121,14 @@ def test_derivations_see_earlier_results(spark):
     df = spark.createDataFrame([(1,)], "a bigint")
     out = derive_columns(df, [("a", F.col("a") * 2), ("b", F.col("a") * 10)]).first()
     assert (out.a, out.b) == (2, 20)
+
+
+def test_saving_over_an_existing_table_needs_a_mode(spark):
+    from tablekit.catalog import ensure_database, save_table
+
+    name = "edge_db.t_" + uuid.uuid4().hex[:8]
+    ensure_database(spark, "edge_db", new_folder(spark, "edge-db"))
+    save_table(spark.range(3), name)
+    with pytest.raises(Exception, match="(?i)already exists"):
+        save_table(spark.range(5), name)
+    assert save_table(spark.range(5), name, mode="overwrite").count() == 5

@@ -6,14 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class StreamSource:
-    """A folder watched for new files, optionally limited to file names matching ``glob``."""
+    """A folder watched for new files, optionally limited to file names matching ``glob``.
+
+    Without a ``schema`` the stream takes the schema of the files present when it starts,
+    so a folder that starts empty needs one.
+    """
 
     folder: str
     glob: str | None = None
+    schema: StructType | None = None
 
 
 def table_stream_source(spark: SparkSession, path: str) -> StreamSource:
@@ -39,7 +45,7 @@ def read_parquet_stream(
         stream = stream.option("pathGlobFilter", source.glob)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    schema = batch.parquet(source.folder).schema
+    schema = source.schema or batch.parquet(source.folder).schema
     return stream.schema(schema).parquet(source.folder)
 
 
@@ -58,3 +64,13 @@ def run(query: StreamingQuery, available_now: bool = True, timeout_seconds: floa
     if error is not None:
         raise error
     return query
+
+
+def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The committed contents of a file sink, or no rows if no batch has committed yet."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.plans.csv_ingest import OUTCOME, loaded_records, quarantined_lines, with_outcome
+from tablekit.plans.csv_ingest import OUTCOME, REJECTED_COLUMNS, VALID_COLUMNS, with_outcome
 from tablekit.sources.lines import lines_of_files
-from tablekit.streaming.common import run, start
+from tablekit.streaming.common import read_sink, run, start
 
 # How long the source remembers a file name it has loaded.
 REMEMBER_FILES_FOR = "36500d"
@@ -42,4 +42,9 @@ def stream_export_ingest(
     rows = with_outcome(landed_lines(spark, landing, max_files_per_trigger))
     writer = rows.writeStream.format("parquet").outputMode("append").partitionBy(OUTCOME)
     run(start(writer, checkpoint, available_now, output), available_now)
-    return loaded_records(spark, output), quarantined_lines(spark, output)
+    stored = read_sink(spark, output, rows.schema)
+    outcome = F.col(OUTCOME)
+    return (
+        stored.where(outcome == "valid").select(*VALID_COLUMNS),
+        stored.where(outcome == "rejected").select(*REJECTED_COLUMNS),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablekit.operators import left_join
 from tablekit.session import new_folder
 from tablekit.sources import table_path, warehouse_table
-from tablekit.streaming.common import StreamSource, read_parquet_stream, run, start, table_stream_source
+from tablekit.streaming.common import StreamSource, read_parquet_stream, read_sink, run, start, table_stream_source
 
 
 def stream_scores_with_names(
@@ -31,7 +31,7 @@ def stream_scores_with_names(
     )
     writer = named.writeStream.format("parquet").outputMode("append")
     run(start(writer, checkpoint, available_now, output), available_now)
-    return spark.read.parquet(output)
+    return read_sink(spark, output, named.schema)
 
 
 def streaming_scores_enrich(spark: SparkSession, warehouse: str) -> DataFrame:

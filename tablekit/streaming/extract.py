@@ -8,7 +8,7 @@ from tablekit.operators import at_least_day
 from tablekit.plans.facts import REPORT_CUTOFF
 from tablekit.session import new_folder
 from tablekit.sources import table_path
-from tablekit.streaming.common import StreamSource, read_parquet_stream, run, start, table_stream_source
+from tablekit.streaming.common import StreamSource, read_parquet_stream, read_sink, run, start, table_stream_source
 
 
 def stream_extract_since(
@@ -30,7 +30,7 @@ def stream_extract_since(
     rows = at_least_day(read_parquet_stream(spark, source, max_files_per_trigger), "date", cutoff)
     writer = rows.writeStream.format("parquet").outputMode("append")
     run(start(writer, checkpoint, available_now, output), available_now)
-    return spark.read.parquet(output)
+    return read_sink(spark, output, rows.schema)
 
 
 def streaming_daily_extract(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -132,3 +132,11 @@ def test_saving_over_an_existing_table_needs_a_mode(spark):
     with pytest.raises(Exception, match="(?i)already exists"):
         save_table(spark.range(5), name)
     assert save_table(spark.range(5), name, mode="overwrite").count() == 5
+
+
+def test_sql_literals_bind_as_parameters(spark):
+    text = "Hello from Spark!"
+    rows = sql_query(spark, "SELECT :m AS message", args={"m": text}).collect()
+    assert [tuple(r) for r in rows] == [(text,)]
+    bound = sql_query(spark, "SELECT count(*) AS n FROM {t} WHERE id >= :low", args={"low": 2}, t=spark.range(5))
+    assert bound.first().n == 3

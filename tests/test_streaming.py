@@ -102,3 +102,14 @@ def test_csv_ingest_loads_each_file_once(spark, odd, scratch):
     lines = read_export_lines(spark, files_dir)
     assert_same_multiset(valid.collect(), valid_records(lines).collect())
     assert_same_multiset(quarantine.collect(), quarantine_of_export_folder(spark, files_dir).collect())
+
+
+def test_extract_from_a_folder_that_starts_empty(spark, sf001, scratch):
+    facts_table = spark.read.parquet(f"{sf001}/daily_facts.parquet")
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    os.makedirs(landing)
+    source = StreamSource(landing, schema=facts_table.schema)
+    assert stream_extract_since(spark, source, out, ck).count() == 0
+    shutil.copy(f"{sf001}/daily_facts.parquet", f"{landing}/daily_facts.parquet")
+    final = stream_extract_since(spark, source, out, ck)
+    assert_same_multiset(final.collect(), extract_since(facts_table).collect())

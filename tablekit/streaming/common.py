@@ -22,12 +22,19 @@ class StreamSource:
     schema: StructType | None = None
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path.
+
+    Used only for listings and existence checks: metadata, never file contents.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def table_stream_source(spark: SparkSession, path: str) -> StreamSource:
     """Watch a Parquet dataset: its folder, or, for a single file, its parent folder limited
     to that file name."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     if fs.getFileStatus(hadoop_path).isDirectory():
         return StreamSource(path)
     parent, _, name = path.rstrip("/").rpartition("/")
@@ -68,9 +75,7 @@ def run(query: StreamingQuery, available_now: bool = True, timeout_seconds: floa
 
 def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The committed contents of a file sink, or no rows if no batch has committed yet."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     if not fs.exists(hadoop_path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

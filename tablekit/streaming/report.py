@@ -19,7 +19,7 @@ from tablekit.operators import at_least_day, finish_value_partials, value_partia
 from tablekit.plans.facts import REPORT_CUTOFF
 from tablekit.session import new_folder
 from tablekit.sources import table_path
-from tablekit.streaming.common import StreamSource, read_parquet_stream, run, start, table_stream_source
+from tablekit.streaming.common import StreamSource, file_system, read_parquet_stream, run, start, table_stream_source
 
 def _finish(partials: DataFrame, key: str) -> DataFrame:
     summary = finish_value_partials(partials, [key])
@@ -28,17 +28,18 @@ def _finish(partials: DataFrame, key: str) -> DataFrame:
 
 def _committed_versions(spark: SparkSession, reports: str) -> list[tuple[int, str]]:
     """``(epoch, path)`` of every published report folder that finished its commit."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(reports)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, root = file_system(spark, reports)
+    if not fs.exists(root):
+        return []
     versions = []
     for epoch_dir in fs.listStatus(root):
         name = epoch_dir.getPath().getName()
         if not (epoch_dir.isDirectory() and name.startswith("epoch=")):
             continue
         for run_dir in fs.listStatus(epoch_dir.getPath()):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(run_dir.getPath(), "_SUCCESS")):
-                versions.append((int(name[len("epoch="):]), run_dir.getPath().toString()))
+            run_path = run_dir.getPath().toString()
+            if fs.exists(file_system(spark, f"{run_path}/_SUCCESS")[1]):
+                versions.append((int(name[len("epoch="):]), run_path))
     return versions
 
 

@@ -33,9 +33,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("warehouse", help="folder holding <table>.parquet datasets")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"tablekit {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tablekit {args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = resolve(args.job)(spark, args.warehouse)
     if args.output:
         write_parquet(result, args.output)

@@ -145,3 +145,18 @@ def test_csv_view_reads_every_record_as_text(spark, exports):
     assert df.columns == ["date", "colonne1", "colonne2", "colonne3"]
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["string"] * 4
     assert_same_multiset(spark.table("exports_view_test").collect(), expected)
+
+
+def test_line_numbers_hold_when_files_are_split_into_blocks(spark, exports):
+    folder, files = exports
+    expected = [(n, no, text) for n, lines in files.items() for no, text in lines]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+    try:
+        # A limit of 0 bytes takes the block-numbered path, as a folder with a large file does.
+        lines = read_export_lines(spark, folder, whole_file_limit=0)
+        assert lines.rdd.getNumPartitions() > len(files)
+        assert_same_multiset(lines.collect(), expected)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")

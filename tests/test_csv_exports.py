@@ -160,3 +160,18 @@ def test_line_numbers_hold_when_files_are_split_into_blocks(spark, exports):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_file_quality_counts_the_outcomes(spark, exports):
+    from tablekit.plans.csv_ingest import quality_of_export_folder
+
+    folder, files = exports
+    valid, rejected = expected_outcome(files)
+    expected = []
+    for name in sorted(files):
+        reasons = [r[3] for r in rejected if r[0] == name]
+        n_valid = sum(1 for v in valid if v[0] == name)
+        expected.append((name, n_valid + len(reasons), n_valid,
+                         reasons.count("field_count"), reasons.count("bad_date"), reasons.count("bad_number")))
+    got = quality_of_export_folder(spark, folder).collect()
+    assert [tuple(r) for r in got] == expected

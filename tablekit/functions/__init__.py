@@ -5,6 +5,7 @@ from tablekit.functions.arithmetic import (
     checked_add,
     checked_multiply,
     checked_subtract,
+    checked_sum,
     is_even,
     nonnegative_mod,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "checked_add",
     "checked_multiply",
     "checked_subtract",
+    "checked_sum",
     "is_even",
     "nonnegative_mod",
     "prefixed",

@@ -59,3 +59,15 @@ def is_even(a: ColumnOrValue) -> Column:
 def absolute(a: ColumnOrValue) -> Column:
     """Absolute value; NULL stays NULL and NaN stays NaN."""
     return F.abs(_col(a))
+
+
+def checked_sum(a: ColumnOrValue) -> Column:
+    """Aggregate: the exact 64-bit sum of ``a``, NULL values skipped, NULL if none remain.
+
+    ``try_sum`` is NULL on overflow in any session, and that case raises an error instead of
+    returning a wrapped total.
+    """
+    a = _col(a)
+    total = F.try_sum(a)
+    overflow = total.isNull() & (F.count(a) > 0)
+    return F.when(overflow, F.raise_error(F.lit("integer overflow in sum"))).otherwise(total)

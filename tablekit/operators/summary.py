@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from tablekit.functions.arithmetic import checked_sum
 from tablekit.functions.exact import exact_combine, is_finite, with_exact_terms
 
 
@@ -38,9 +39,9 @@ def value_partials(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*keys, "__k").agg(
         F.count(F.lit(1)).alias("__n_rows"),
         F.count(v).alias("__n_values"),
-        F.sum("__l0").alias("__s0"),
-        F.sum("__l1").alias("__s1"),
-        F.sum("__l2").alias("__s2"),
+        checked_sum(F.col("__l0")).alias("__s0"),
+        checked_sum(F.col("__l1")).alias("__s1"),
+        checked_sum(F.col("__l2")).alias("__s2"),
         F.min(v).alias("__min"),
         F.max(v).alias("__max"),
         F.count(F.when(F.col("__odd"), 1)).alias("__n_odd"),
@@ -104,7 +105,7 @@ def summarise_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFram
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(v).alias("n_values"),
-        F.sum(v).alias("sum_value"),
+        checked_sum(v).alias("sum_value"),
         F.avg(v).alias("mean_value"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),

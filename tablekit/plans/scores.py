@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions import (
     checked_multiply,
+    checked_sum,
     checked_subtract,
     is_even,
     nonnegative_mod,
@@ -60,7 +61,7 @@ TOTAL_PER_USER_SQL = "SELECT user_id, sum(score) AS total_score FROM scores GROU
 
 def total_score_per_user(spark: SparkSession, warehouse: str) -> DataFrame:
     """``user_id``, ``total_score``: exact 64-bit sum per user id, NULL id one group."""
-    return scores(spark, warehouse).groupBy("user_id").agg(F.sum("score").alias("total_score"))
+    return scores(spark, warehouse).groupBy("user_id").agg(checked_sum(F.col("score")).alias("total_score"))
 
 
 MEAN_PER_USER_SQL = "SELECT user_id, avg(score) AS mean_score FROM scores GROUP BY user_id"
@@ -91,7 +92,7 @@ def bucket_stats(score_rows: DataFrame, buckets: int = USER_BUCKETS) -> DataFram
         .groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("count"),
-            F.sum("score").alias("sum_value"),
+            checked_sum(F.col("score")).alias("sum_value"),
             F.avg("score").alias("avg_value"),
             F.min("score").alias("min_value"),
             F.max("score").alias("max_value"),
@@ -119,7 +120,7 @@ def user_summary(user_rows: DataFrame, score_rows: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("n_scores"),
-            F.sum("score").alias("total_score"),
+            checked_sum(F.col("score")).alias("total_score"),
             F.avg("score").alias("mean_score"),
             F.max("score").alias("max_score"),
         )
@@ -322,7 +323,7 @@ def top_users(user_rows: DataFrame, score_rows: DataFrame, k: int = TOP_USERS) -
     totals = (
         score_rows.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.sum("score").alias("total_score"))
+        .agg(checked_sum(F.col("score")).alias("total_score"))
         .where(F.col("total_score").isNotNull())
     )
     ranked = user_rows.select("id", "name").join(totals, F.col("id") == F.col("user_id"), "inner")

@@ -13,6 +13,7 @@ from tablekit.catalog import register_view, sql_query
 from tablekit.functions import (
     absolute,
     checked_multiply,
+    checked_sum,
     checked_subtract,
     is_even,
     nonnegative_mod,
@@ -88,7 +89,7 @@ def bucket_statistics(ids: DataFrame, buckets: int = BUCKETS) -> DataFrame:
         derived.groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("count"),
-            F.sum("value").alias("sum_value"),
+            checked_sum(F.col("value")).alias("sum_value"),
             F.avg("value").alias("avg_value"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),

@@ -140,3 +140,20 @@ def test_sql_literals_bind_as_parameters(spark):
     assert [tuple(r) for r in rows] == [(text,)]
     bound = sql_query(spark, "SELECT count(*) AS n FROM {t} WHERE id >= :low", args={"low": 2}, t=spark.range(5))
     assert bound.first().n == 3
+
+
+def test_integer_sums_raise_on_overflow_in_any_session(spark):
+    from tablekit.functions import checked_sum
+
+    big = 2**62
+    df = spark.createDataFrame([("a", big), ("a", big), ("b", 1), ("b", None), ("c", None)], "k string, v bigint")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            ok = df.where("k <> 'a'").groupBy("k").agg(checked_sum(F.col("v")).alias("s"))
+            assert {r.k: r.s for r in ok.collect()} == {"b": 1, "c": None}
+            with pytest.raises(Exception, match="overflow"):
+                df.groupBy("k").agg(checked_sum(F.col("v")).alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)

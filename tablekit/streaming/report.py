@@ -47,7 +47,7 @@ def latest_report(spark: SparkSession, reports: str) -> DataFrame:
     """The most recently published report under folder ``reports``.
 
     Only folder names are listed to find the newest committed version, and only that
-    version is read, however many batches have been published.
+    version is read. A run that publishes reads its own last version without listing.
     """
     versions = _committed_versions(spark, reports)
     if not versions:
@@ -74,12 +74,18 @@ def stream_report(
     rows = at_least_day(read_parquet_stream(spark, source, max_files_per_trigger), "date", cutoff)
     partials = value_partials(rows.select(key, "colonne2"), [key], "colonne2")
     token = "r" + uuid.uuid4().hex[:12]
+    published: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _finish(batch, key).write.mode("errorifexists").parquet(f"{reports}/epoch={batch_id}/run={token}")
+        folder = f"{reports}/epoch={batch_id}/run={token}"
+        _finish(batch, key).write.mode("errorifexists").parquet(folder)
+        published.append(folder)
 
     writer = partials.writeStream.outputMode("complete").foreachBatch(publish)
     run(start(writer, checkpoint, available_now), available_now)
+    if available_now and published:
+        # This run published the newest report itself; no listing is needed.
+        return spark.read.parquet(published[-1])
     return latest_report(spark, reports)
 
 

@@ -175,3 +175,12 @@ def test_file_quality_counts_the_outcomes(spark, exports):
                          reasons.count("field_count"), reasons.count("bad_date"), reasons.count("bad_number")))
     got = quality_of_export_folder(spark, folder).collect()
     assert [tuple(r) for r in got] == expected
+
+
+def test_csv_view_with_a_given_schema_reads_without_inference(spark, exports):
+    folder, files = exports
+    schema = "date string, colonne1 string, colonne2 string, colonne3 string"
+    df = read_csv_as_view(spark, folder, "exports_view_schema", schema=schema)
+    inferred = read_csv_as_view(spark, folder, "exports_view_inferred")
+    assert df.schema == inferred.schema
+    assert_same_multiset(df.collect(), inferred.collect())

@@ -35,7 +35,7 @@ def left_join(
 ) -> DataFrame:
     """Left outer join ``left.left_key == right.right_key``; see the module notes."""
     l_names, r_names = _clash_renames(left, right, left_key, right_key)
-    lhs = left.select(*[F.col(c).alias(n) for c, n in l_names])
+    lhs = left.select(*[F.col(c) if c == n else F.col(c).alias(n) for c, n in l_names])
     rkey = "__right_key"
     rhs = right.select(F.col(right_key).alias(rkey), *[F.col(c).alias(n) for c, n in r_names])
     lkey = dict(l_names)[left_key]
@@ -45,11 +45,14 @@ def left_join(
     if not split_unmatched:
         return lhs.join(rhs, condition, "left").select(*out_cols)
 
-    matched = lhs.join(rhs, condition, "inner").select(*out_cols)
+    # Rows with a NULL key never match. Setting them aside makes the keyed left side the same
+    # plan in both joins, so Spark shuffles it once and reuses the exchange.
+    keyed = lhs.where(F.col(lkey).isNotNull())
+    matched = keyed.join(rhs, condition, "inner").select(*out_cols)
     keys = rhs.select(rkey).where(F.col(rkey).isNotNull()).distinct()
     right_types = {f.name: f.dataType for f in rhs.schema.fields}
-    unmatched = lhs.join(keys, condition, "left_anti").select(
-        *[F.col(n) for _, n in l_names],
-        *[F.lit(None).cast(right_types[n]).alias(n) for _, n in r_names],
-    )
-    return matched.unionByName(unmatched)
+    no_right = [F.lit(None).cast(right_types[n]).alias(n) for _, n in r_names]
+    left_cols = [F.col(n) for _, n in l_names]
+    unmatched = keyed.join(keys, condition, "left_anti").select(*left_cols, *no_right)
+    null_keys = lhs.where(F.col(lkey).isNull()).select(*left_cols, *no_right)
+    return matched.unionByName(unmatched).unionByName(null_keys)

@@ -36,6 +36,22 @@ def test_left_join_with_a_hot_right_key_splits_into_inner_and_anti(spark, sf001)
     assert "LeftOuter" not in plan
 
 
+def test_split_left_join_shuffles_the_left_side_once(spark, sf001):
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = plan_text(scores.attach_score_events(spark, sf001))
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert "ReusedExchange" in plan
+
+
 def test_score_sort_refines_its_range_partitioning(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

@@ -1,6 +1,6 @@
 """Run one job on a warehouse folder from the command line.
 
-    spark-submit --py-files tablekit.zip -m tablekit \\
+    spark-submit --py-files tablekit.zip tablekit/__main__.py \\
         tablekit.plans.facts:code_report_since_cutoff hdfs:///warehouse --output hdfs:///out/report
 
     python -m tablekit tablekit.plans.scores:leaderboard /data/warehouse --show 20

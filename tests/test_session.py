@@ -7,6 +7,7 @@ import pytest
 from tablekit import session
 
 
+# A stand-in session with made-up settings, so the rules can be checked without a cluster.
 class _Conf:
     def __init__(self, values):
         self.values = values

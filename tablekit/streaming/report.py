@@ -78,7 +78,11 @@ def stream_report(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         folder = f"{reports}/epoch={batch_id}/run={token}"
-        _finish(batch, key).write.mode("errorifexists").parquet(folder)
+        # The state table is small (keys x value scales). Partitioning it by key over the
+        # cluster's cores lets the finishing aggregation reuse that partitioning instead of
+        # shuffling again into spark.sql.shuffle.partitions pieces.
+        by_key = batch.repartition(spark.sparkContext.defaultParallelism, key)
+        _finish(by_key, key).write.mode("errorifexists").parquet(folder)
         published.append(folder)
 
     writer = partials.writeStream.outputMode("complete").foreachBatch(publish)

@@ -157,3 +157,15 @@ def test_integer_sums_raise_on_overflow_in_any_session(spark):
                 df.groupBy("k").agg(checked_sum(F.col("v")).alias("s")).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_export_modes(spark):
+    from tablekit.plans.exports import export_parquet
+
+    df = spark.range(4)
+    folder = new_folder(spark, "edge-modes")
+    assert export_parquet(df, folder).count() == 4
+    with pytest.raises(Exception, match="(?i)already exists"):
+        export_parquet(df, folder)
+    assert export_parquet(df, folder, mode="append").count() == 8
+    assert export_parquet(df, folder, mode="overwrite").count() == 4

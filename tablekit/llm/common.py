@@ -20,6 +20,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def arrow_schema(df: DataFrame, schema: str) -> pa.Schema:
+    """The Arrow schema of a Spark schema given as text."""
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    fields = df.sparkSession.createDataFrame([], schema).schema.fields
+    return pa.schema([(field.name, to_arrow_type(field.dataType)) for field in fields])
+
+
 def map_batches(
     df: DataFrame, schema: str, work: Callable[[dict[str, list]], dict[str, list]], rows: int = 2000
 ) -> DataFrame:
@@ -27,19 +35,12 @@ def map_batches(
 
     Batches are cut so that the Python copies of long texts stay small beside the batch.
     """
-    probe = df.sparkSession.createDataFrame([], schema)
-    types = [(f.name, f.dataType) for f in probe.schema.fields]
+    arrow = arrow_schema(df, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark.sql.pandas.types import to_arrow_type
-
-        arrow = pa.schema([(name, to_arrow_type(kind)) for name, kind in types])
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
-                out = work(batch.slice(start, rows).to_pydict())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out[f.name], type=f.type) for f in arrow], schema=arrow
-                )
+                yield pa.RecordBatch.from_pydict(work(batch.slice(start, rows).to_pydict()), schema=arrow)
 
     return df.mapInArrow(run, schema)
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.llm.common import staged
+from tablekit.llm.common import arrow_schema, staged
 
 #: Bytes of text in a chunk; a longer document is a chunk of its own.
 CHUNK = 4 << 20
@@ -276,6 +276,8 @@ def find_repeats(
     known = chunks.join(elsewhere, "chunk", "left")
     compared = exchange(known.mapInArrow(send_entries, sending), columns, reply)
 
+    arrow = arrow_schema(docs, schema)
+
     def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
@@ -283,7 +285,7 @@ def find_repeats(
                 chunk = Chunk.read(row)
                 runs = shared_runs(anchors(chunk), row["answers"], parts)
                 rows = finish(chunk, runs, lambda keys, kind: answers_in_order(keys, parts, row["compared"], kind))
-                yield pa.RecordBatch.from_pydict(rows)
+                yield pa.RecordBatch.from_pydict(rows, schema=arrow)
 
     return known.join(compared.withColumnRenamed("answers", "compared"), "chunk", "left").mapInArrow(conclude, schema)
 

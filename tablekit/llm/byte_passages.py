@@ -24,7 +24,7 @@ WINDOW, NAMED = 50, 20
 #: A piece has the windows that share one anchor, at most one for each place of the anchor.
 PIECE = 2 * WINDOW - NAMED
 #: Suffixes that are sorted at once.
-SORTED = 1_000_000
+SORTED = 300_000
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 

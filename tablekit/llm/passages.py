@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from tablekit.llm.common import arrow_schema, staged
 
 #: Bytes of text in a chunk; a longer document is a chunk of its own.
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 #: Bytes of text for each of the parts that anchors are dealt into.
-PART = 24 << 20
+PART = 8 << 20
 #: Low bits of a packed minimum that hold the position.
 PLACE = np.uint64((1 << 28) - 1)
 _MULTIPLIER = 0x9E3779B97F4A7C15

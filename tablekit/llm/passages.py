@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tablekit.llm.common import arrow_schema, staged
 
 #: Bytes of text in a chunk; a longer document is a chunk of its own.
-CHUNK = 2 << 20
+CHUNK = 1 << 20
 #: Bytes of text for each of the parts that anchors are dealt into.
 PART = 8 << 20
 #: Low bits of a packed minimum that hold the position.
@@ -186,6 +187,43 @@ def answers_in_order(keys: np.ndarray, parts: int, answers: list[dict] | None, k
     return out
 
 
+def parcels(
+    chunk: int, keys: np.ndarray, columns: dict[str, np.ndarray], parts: int
+) -> Iterator[pa.RecordBatch]:
+    """One row for each part that gets entries from a chunk, with the packed ``columns``."""
+    order, ends = by_part(keys, parts)
+    filled = np.flatnonzero(np.diff(ends, prepend=0))
+    if len(filled):
+        slices = [order[ends[p - 1] if p else 0 : ends[p]] for p in filled]
+        out = {"chunk": pa.array([chunk] * len(filled)), "part": pa.array(filled.astype(np.int32))}
+        for name, values in columns.items():
+            out[name] = pa.array([values[s].tobytes() for s in slices], pa.binary())
+        yield pa.RecordBatch.from_pydict(out)
+
+
+def part_count(chunks: DataFrame) -> int:
+    return max(8, -(-(chunks.agg(F.sum("size")).first()[0] or 0) // PART))
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, so that only one chunk is unpacked at a time."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
+def names_elsewhere(chunks: DataFrame, names_of: Callable[[Chunk], np.ndarray], parts: int) -> DataFrame:
+    """The first exchange: which of each chunk's distinct names another chunk has too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            names = names_of(Chunk.read(row))
+            yield from parcels(row["chunk"], names, {"names": names}, parts)
+
+    sent = chunks.mapInArrow(run, "chunk long, part int, names binary")
+    return staged(exchange(sent, ["names"], also_elsewhere), "shared-names")
+
+
 def exchange(sent: DataFrame, columns: list[str], reply: Callable[..., np.ndarray]) -> DataFrame:
     """Bring each part's entries together, and return every chunk's answers.
 
@@ -241,51 +279,31 @@ def find_repeats(
     rows of ``schema``.
     """
     chunks = chunked(docs)
-    total = chunks.agg(F.sum("size")).first()[0] or 0
-    parts = max(8, -(-total // PART))
+    parts = part_count(chunks)
     sending = "chunk long, part int, " + ", ".join(f"{c} binary" for c in columns)
 
-    def parcels(chunk: int, keys: np.ndarray, values: list[np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
-        order, ends = by_part(keys, parts)
-        filled = np.flatnonzero(np.diff(ends, prepend=0))
-        if len(filled):
-            slices = [order[ends[p - 1] if p else 0 : ends[p]] for p in filled]
-            out = {"chunk": pa.array([chunk] * len(filled)), "part": pa.array(filled.astype(np.int32))}
-            for name, value in zip(names, values):
-                out[name] = pa.array([value[s].tobytes() for s in slices], pa.binary())
-            yield pa.RecordBatch.from_pydict(out)
-
-    def send_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
-                names = np.unique(anchors(Chunk.read(row)).names)
-                yield from parcels(row["chunk"], names, [names], ["names"])
-
-    names = chunks.mapInArrow(send_names, "chunk long, part int, names binary")
-    elsewhere = staged(exchange(names, ["names"], also_elsewhere), "shared-anchors")
+    elsewhere = names_elsewhere(chunks, lambda chunk: np.unique(anchors(chunk).names), parts)
 
     def send_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
-                chunk = Chunk.read(row)
-                keys, values = entries(chunk, shared_runs(anchors(chunk), row["answers"], parts))
-                yield from parcels(row["chunk"], keys, values, columns)
+        for row in each_row(batches):
+            chunk = Chunk.read(row)
+            keys, values = entries(chunk, shared_runs(anchors(chunk), row["answers"], parts))
+            yield from parcels(row["chunk"], keys, dict(zip(columns, values)), parts)
 
     known = chunks.join(elsewhere, "chunk", "left")
     compared = exchange(known.mapInArrow(send_entries, sending), columns, reply)
 
     arrow = arrow_schema(docs, schema)
 
+    def compared_answers(answers: list[dict] | None, keys: np.ndarray, kind: type) -> np.ndarray:
+        return answers_in_order(keys, parts, answers, kind)
+
     def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
-                chunk = Chunk.read(row)
-                runs = shared_runs(anchors(chunk), row["answers"], parts)
-                rows = finish(chunk, runs, lambda keys, kind: answers_in_order(keys, parts, row["compared"], kind))
-                yield pa.RecordBatch.from_pydict(rows, schema=arrow)
+        for row in each_row(batches):
+            chunk = Chunk.read(row)
+            runs = shared_runs(anchors(chunk), row["answers"], parts)
+            rows = finish(chunk, runs, partial(compared_answers, row["compared"]))
+            yield pa.RecordBatch.from_pydict(rows, schema=arrow)
 
     return known.join(compared.withColumnRenamed("answers", "compared"), "chunk", "left").mapInArrow(conclude, schema)
 

@@ -25,12 +25,12 @@ WINDOW = 13
 #: Where in a window an anchor may lie: the four words before it and five from it on decide
 #: which symbol begins there, so all of them must be in the window.
 FIRST, LAST, NAMED = 4, 8, 5
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _SPACE = np.zeros(256, np.bool_)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+def words(chunk: Chunk, values: np.ndarray = BYTE_VALUES) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word of the chunk, and where its documents end, counted in words."""
     size = len(chunk.data)
     text = np.zeros(size + 2, np.bool_)
@@ -39,7 +39,7 @@ def words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     cut[chunk.ends] = True
     begins = np.flatnonzero(text[1:] & (~text[:-1] | cut))
     stops = np.flatnonzero(text[:-1] & (~text[1:] | cut))
-    return Rolling(_BYTE_VALUES[chunk.data]).at(begins, stops - begins), np.searchsorted(begins, chunk.ends)
+    return Rolling(values[chunk.data]).at(begins, stops - begins), np.searchsorted(begins, chunk.ends)
 
 
 def recompress(names: np.ndarray) -> np.ndarray:

@@ -11,6 +11,8 @@ left, and the runs found in a document join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -118,7 +120,8 @@ def _reply(names: list[pa.Buffer], owners: list[pa.Buffer], counts: list[pa.Buff
     return [part.tobytes() for part in np.split(earlier, np.cumsum([b.size // 8 for b in names])[:-1])]
 
 
-def _finish(chunk: Chunk, runs: Anchored, answers) -> dict[str, list]:
+def _gone(chunk: Chunk, runs: Anchored, answers: Callable) -> np.ndarray:
+    """Which bytes of the chunk are in a window that a smaller document has too."""
     own, first = _distinct(chunk, runs)
     earlier = np.zeros(len(first), np.uint64)
     earlier[own] = answers(runs.names[own], np.uint64)
@@ -128,20 +131,39 @@ def _finish(chunk: Chunk, runs: Anchored, answers) -> dict[str, list]:
     counts = runs.counts[marked]
     offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     removed = (np.repeat(earlier[marked], counts) >> offset.astype(np.uint64)) & np.uint64(1) == 1
-    gone = covered((np.repeat(runs.starts[marked], counts) + offset)[removed], WINDOW, len(chunk.data))
+    return covered((np.repeat(runs.starts[marked], counts) + offset)[removed], WINDOW, len(chunk.data))
+
+
+def _spans(chunk: Chunk, runs: Anchored, answers: Callable) -> dict[str, list]:
+    gone = _gone(chunk, runs, answers)
     out: dict[str, list] = {"doc_id": chunk.ids.tolist(), "n_bytes": [], "spans": [], "kept": []}
     begin = 0
     for end in chunk.ends.tolist():
-        text, own_gone = chunk.data[begin:end], gone[begin:end]
+        own_gone = gone[begin:end]
         steps = np.diff(own_gone.astype(np.int8), prepend=0, append=0)
         spans = zip(np.flatnonzero(steps == 1).tolist(), np.flatnonzero(steps == -1).tolist())
         out["n_bytes"].append(end - begin)
         out["spans"].append([{"start": a, "end": b} for a, b in spans])
-        out["kept"].append(text[~own_gone].tobytes())
+        out["kept"].append(chunk.data[begin:end][~own_gone].tobytes())
         begin = end
     return out
 
 
+def _documents(chunk: Chunk, runs: Anchored, answers: Callable) -> dict[str, list]:
+    gone = _gone(chunk, runs, answers)
+    texts, keep, begin = [], [], 0
+    for end in chunk.ends.tolist():
+        own_gone = gone[begin:end]
+        text = chunk.data[begin:end][~own_gone].tobytes().decode("utf-8", "ignore")
+        texts.append(text)
+        keep.append(not own_gone.any() or bool(text.strip()))
+        begin = end
+    others = chunk.others()
+    columns = {"doc_id": pa.array(chunk.ids), "text": pa.array(texts, pa.string())}
+    columns |= {name: others.column(name) for name in others.schema.names}
+    return {name: values.filter(pa.array(keep, pa.bool_())) for name, values in columns.items()}
+
+
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Remove the bytes of 50-byte passages that also begin in a document with a smaller id.
 
@@ -152,7 +174,17 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     columns = ["names", "owners", "counts", "pieces"]
-    return find_repeats(docs, _anchors, _entries, columns, _reply, _finish, schema)
+    return find_repeats(docs, _anchors, _entries, columns, _reply, _spans, schema)
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with the passages cut that :func:`remove_repeated_bytes` finds, all columns kept.
+
+    What is left of a character that was cut in two goes as well. Documents of which nothing but
+    white space is left are dropped. A NULL text becomes an empty one.
+    """
+    columns = ["names", "owners", "counts", "pieces"]
+    return find_repeats(docs, _anchors, _entries, columns, _reply, _documents, docs.schema, carry=True)
 
 
 def documents_without_repeated_bytes(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablekit.session import new_folder
 
@@ -20,8 +21,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def arrow_schema(df: DataFrame, schema: str) -> pa.Schema:
-    """The Arrow schema of a Spark schema given as text."""
+def arrow_schema(df: DataFrame, schema: str | StructType) -> pa.Schema:
+    """The Arrow schema of a Spark schema , also one given as text."""
     from pyspark.sql.pandas.types import to_arrow_type
 
     fields = df.sparkSession.createDataFrame([], schema).schema.fields

@@ -22,9 +22,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablekit.llm.common import arrow_schema, staged
 
@@ -70,53 +72,70 @@ class Rolling:
 
 @dataclass
 class Chunk:
-    """Some documents: their ids in rising order, and their texts end to end."""
+    """Some documents: their ids in rising order, their texts end to end, and other columns."""
 
     ids: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    rest: bytes
 
     @classmethod
     def read(cls, row: dict) -> Chunk:
         data = pa.decompress(row["text"], row["size"], codec="zstd", asbytes=True) if row["size"] else b""
-        return cls(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["ends"], np.int64), np.frombuffer(data, np.uint8))
+        ids, ends = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["ends"], np.int64)
+        return cls(ids, ends, np.frombuffer(data, np.uint8), row["rest"])
 
+    def others(self) -> pa.RecordBatch:
+        """The documents' columns besides id and text, in the order of the ids."""
+        return pa.ipc.open_stream(self.rest).read_next_batch()
 
-CHUNKS = "chunk long, size long, ids binary, ends binary, text binary"
 
+CHUNKS = "chunk long, size long, ids binary, ends binary, text binary, rest binary"
 
-def chunked(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` (``doc_id, text``) into chunks, stored compressed in the shared folder."""
 
-    def packed(number: int, rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        rows.sort(key=lambda row: row[0])
-        data = b"".join(text for _, text in rows)
+def chunked(docs: DataFrame, carry: bool = False) -> DataFrame:
+    """Pack ``docs`` (``doc_id, text``) into chunks, stored compressed in the shared folder.
+
+    With ``carry``, the other columns travel along, so that no join is needed to return them.
+    """
+
+    def packed(number: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts).sort_by("doc_id").combine_chunks()
+        texts = [text or b"" for text in rows.column("text").cast(pa.binary()).to_pylist()]
+        data, rest = b"".join(texts), b""
+        if carry:
+            sink = pa.BufferOutputStream()
+            others = rows.drop_columns(["doc_id", "text"])
+            with pa.ipc.new_stream(sink, others.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(others.to_batches()[0] if others.num_columns else pa.RecordBatch.from_pydict({}))
+            rest = sink.getvalue().to_pybytes()
         return pa.RecordBatch.from_pydict(
             {
                 "chunk": pa.array([number]),
                 "size": pa.array([len(data)]),
-                "ids": pa.array([np.array([i for i, _ in rows], np.int64).tobytes()], pa.binary()),
-                "ends": pa.array([np.cumsum([len(text) for _, text in rows], dtype=np.int64).tobytes()], pa.binary()),
+                "ids": pa.array([rows.column("doc_id").to_numpy().astype(np.int64).tobytes()], pa.binary()),
+                "ends": pa.array([np.cumsum([len(text) for text in texts], dtype=np.int64).tobytes()], pa.binary()),
                 "text": pa.array([pa.compress(data, codec="zstd", asbytes=True) if data else b""], pa.binary()),
+                "rest": pa.array([rest], pa.binary()),
             }
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, rows, size = TaskContext.get().partitionId() << 32, [], 0
+        number, parts, size, rows = TaskContext.get().partitionId() << 32, [], 0, 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = part.column("text").cast(pa.binary()).to_pylist()
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), texts):
-                    rows.append((doc_id, text or b""))
-                    size += len(rows[-1][1])
-                    if size >= CHUNK or len(rows) >= 50_000:
-                        yield packed(number, rows)
-                        number, rows, size = number + 1, [], 0
-        if rows:
-            yield packed(number, rows)
+            for at in range(0, batch.num_rows, 20):
+                part = batch.slice(at, 20)
+                parts.append(part)
+                size += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
+                rows += part.num_rows
+                if size >= CHUNK or rows >= 50_000:
+                    yield packed(number, parts)
+                    number, parts, size, rows = number + 1, [], 0, 0
+        if parts:
+            yield packed(number, parts)
 
-    return staged(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, CHUNKS), "text-chunks")
+    known = docs.where("doc_id is not null")
+    return staged((known if carry else known.select("doc_id", "text")).mapInArrow(run, CHUNKS), "text-chunks")
 
 
 @dataclass
@@ -269,16 +288,17 @@ def find_repeats(
     columns: list[str],
     reply: Callable[..., list[bytes]],
     finish: Callable[[Chunk, Anchored, Callable[[np.ndarray, type], np.ndarray]], dict[str, list]],
-    schema: str,
+    schema: str | StructType,
+    carry: bool = False,
 ) -> DataFrame:
     """Run both exchanges over ``docs``; see the module's description.
 
     ``anchors`` names the anchors of a chunk. ``entries`` lists what to compare for the shared
     ones: the keys that deal entries out, and for each column the values by entry. ``reply``
     answers the entries of a part. ``finish`` turns a chunk, its shared runs and the answers into
-    rows of ``schema``.
+    rows of ``schema``; ``carry`` gives it the documents' other columns.
     """
-    chunks = chunked(docs)
+    chunks = chunked(docs, carry)
     parts = part_count(chunks)
     sending = "chunk long, part int, " + ", ".join(f"{c} binary" for c in columns)
 

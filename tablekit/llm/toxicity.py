@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,6 +143,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return map_batches(docs.select("doc_id", "text"), "doc_id long, score double, predicted int", work)
 
 
+def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores under ``threshold``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [model.score(text.as_py() or "") < threshold for text in batch.column("text")]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, warehouse: str) -> DataFrame:
     """Toxicity of all documents, learned from four fifths of the labels."""
     docs = warehouse_table(spark, warehouse, "documents")

@@ -186,7 +186,9 @@ def anchor_windows(
     starts = np.concatenate([[0], change])
     counts = np.diff(starts, append=count)
     starts, counts = starts[inside[starts]], counts[inside[starts]]
-    return Anchored(starts, counts, rolling.at(places[starts], named), np.searchsorted(ends, starts, side="right"))
+    # Marks may be the same hashes, of which the smallest were chosen, so names are mixed again.
+    names = mix(rolling.at(places[starts], named))
+    return Anchored(starts, counts, names, np.searchsorted(ends, starts, side="right"))
 
 
 def by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:

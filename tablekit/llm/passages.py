@@ -186,14 +186,13 @@ def anchor_windows(
     starts = np.concatenate([[0], change])
     counts = np.diff(starts, append=count)
     starts, counts = starts[inside[starts]], counts[inside[starts]]
-    # Marks may be the same hashes, of which the smallest were chosen, so names are mixed again.
-    names = mix(rolling.at(places[starts], named))
-    return Anchored(starts, counts, names, np.searchsorted(ends, starts, side="right"))
+    return Anchored(starts, counts, rolling.at(places[starts], named), np.searchsorted(ends, starts, side="right"))
 
 
 def by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that sorts by part, and where each part ends in it."""
-    part = ((keys >> np.uint64(40)) * np.uint64(parts)) >> np.uint64(24)
+    # Keys are often the smallest of some hashes, so they are mixed to spread evenly.
+    part = ((mix(keys) >> np.uint64(40)) * np.uint64(parts)) >> np.uint64(24)
     return np.argsort(part, kind="stable"), np.cumsum(np.bincount(part.astype(np.int64), minlength=parts))
 
 

@@ -12,7 +12,7 @@ still in different components are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -81,31 +81,79 @@ def frequent_shingles(chunks: DataFrame, width: int, percent: int, parts: int) -
     return np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(bytes(r["names"]), np.uint64) for r in found)]))
 
 
-def _prefix(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    if not len(shingles):
-        return shingles
-    last = np.isin(shingles, frequent)
-    return np.concatenate([shingles[~last], shingles[last]])[: prefix_size(len(shingles), percent)]
+def prefixes(sets: list[np.ndarray], frequent: np.ndarray, percent: int) -> list[np.ndarray]:
+    """The first shingles of each set in the global order: by hash, with ``frequent`` ones last."""
+    every = np.concatenate(sets)
+    at = np.searchsorted(frequent, every)
+    last = frequent[np.minimum(at, len(frequent) - 1)] == every if len(frequent) else np.zeros(len(every), np.bool_)
+    out = []
+    for own, late in zip(sets, np.split(last, np.cumsum([len(s) for s in sets])[:-1])):
+        out.append(np.concatenate([own[~late], own[late]])[: prefix_size(len(own), percent)])
+    return out
+
+
+def _sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles fall in each of 256 classes; counts over the type's range stay at its top."""
+    counts = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256)
+    return np.minimum(counts, 65535).astype(np.uint16).tobytes()
+
+
+def _common_at_most(a: np.ndarray, b: np.ndarray) -> int:
+    """No two sets with these sketches have more in common."""
+    least = np.minimum(a, b)
+    return 1 << 62 if (least == 65535).any() else int(least.sum())
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (src, dst) whose ``sets`` (id, shingles) are as similar as ``percent``."""
-    first = sets.select(F.col("id").alias("src"), F.col("shingles").alias("one"))
-    second = sets.select(F.col("id").alias("dst"), F.col("shingles").alias("other"))
+def _common(a: np.ndarray, b: np.ndarray) -> int:
+    return len(np.intersect1d(a, b, assume_unique=True))
+
+
+def _compared(pairs: DataFrame, values: DataFrame, kind: type, common: Callable, percent: int) -> DataFrame:
+    """The ``pairs`` (src, dst) that may be as similar as ``percent``, by ``common`` of their values.
+
+    ``values`` has ``id, n, value``.
+    """
+    first = values.select(F.col("id").alias("src"), F.col("n").alias("src_n"), F.col("value").alias("one"))
+    second = values.select(F.col("id").alias("dst"), F.col("n").alias("dst_n"), F.col("value").alias("other"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            sizes = np.add(batch.column("src_n").to_numpy(), batch.column("dst_n").to_numpy())
             keep = []
-            for one, other in zip(batch.column("one"), batch.column("other")):
-                a, b = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
+            for size, one, other in zip(sizes.tolist(), batch.column("one"), batch.column("other")):
+                both = common(np.frombuffer(one.as_buffer(), kind), np.frombuffer(other.as_buffer(), kind))
+                keep.append(100 * both >= percent * (size - both))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = pairs.join(first, "src").join(second, "dst").select("src", "dst", "one", "other")
+    joined = pairs.join(first, "src").join(second, "dst").select("src", "dst", "src_n", "dst_n", "one", "other")
     return joined.mapInArrow(compare, "src long, dst long")
 
 
+def verified(pairs: DataFrame, groups: DataFrame, chunks: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``pairs`` (src, dst) of ``groups`` that are as similar as ``percent``.
+
+    Sketches rule most pairs out. Only the texts of the rest are looked up, and their sets compared.
+    """
+    likely = _compared(pairs, groups.withColumnRenamed("sketch", "value"), np.uint16, _common_at_most, percent)
+    likely = staged(likely, "likely-pairs")
+    ids = likely.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    wanted = groups.select("id", "chunk").join(ids, "id").groupBy("chunk").agg(F.collect_list("id").alias("wanted"))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            chunk, left = Chunk.read(row), set(row["wanted"])
+            found = {}
+            for doc_id, shingles in zip(chunk.ids.tolist(), shingle_sets(chunk, width)):
+                if doc_id in left:
+                    found.setdefault(doc_id, shingles)
+            values = pa.array([v.tobytes() for v in found.values()], pa.binary())
+            sizes = pa.array([len(v) for v in found.values()], pa.int64())
+            yield pa.RecordBatch.from_pydict({"id": pa.array(list(found), pa.int64()), "n": sizes, "value": values})
+
+    sets = staged(chunks.join(wanted, "chunk").mapInArrow(look_up, "id long, n long, value binary"), "wanted-sets")
+    return staged(_compared(likely, sets, np.uint64, _common, percent), "links")
+
+
 def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     """Components of ``docs`` (``doc_id, text``) under a Jaccard similarity of ``percent`` or more.
 
@@ -119,10 +167,9 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     frequent = frequent_shingles(chunks, width, percent, parts)
 
     def heads(chunk: Chunk) -> np.ndarray:
-        found = [_prefix(s, frequent, percent) for s in shingle_sets(chunk, width)]
-        return np.unique(np.concatenate(found))
+        return np.unique(np.concatenate(prefixes(shingle_sets(chunk, width), frequent, percent)))
 
-    schema = "doc_id long, n_shingles long, digest long, prefix array<long>, shingles binary"
+    schema = "doc_id long, n_shingles long, digest long, prefix array<long>, chunk long, sketch binary"
     arrow = arrow_schema(docs, schema)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,19 +178,20 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
             sets = shingle_sets(chunk, width)
             digests = [int(mix(s * np.uint64(5) + np.uint64(len(s))).sum(dtype=np.uint64).view(np.int64)) for s in sets]
             first = dict(zip(reversed(digests), reversed(range(len(sets)))))
-            prefixes = [_prefix(s, frequent, percent) if first[d] == i else s[:0] for i, (s, d) in enumerate(zip(sets, digests))]
-            every = np.concatenate(prefixes)
+            own = [p if first[d] == i else p[:0] for i, (p, d) in enumerate(zip(prefixes(sets, frequent, percent), digests))]
+            every = np.concatenate(own)
             names, group, counts = np.unique(every, return_inverse=True, return_counts=True)
             shared = answers_in_order(names, parts, row["answers"], np.bool_) | (counts > 1)
-            kept = np.split(shared[group], np.cumsum([len(p) for p in prefixes])[:-1])
-            found = [p[k].view(np.int64) for p, k in zip(prefixes, kept)]
+            kept = np.split(shared[group], np.cumsum([len(p) for p in own])[:-1])
+            found = [p[k].view(np.int64) for p, k in zip(own, kept)]
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": chunk.ids,
                     "n_shingles": [len(s) for s in sets],
                     "digest": digests,
                     "prefix": found,
-                    "shingles": [s.tobytes() if len(p) else None for s, p in zip(sets, found)],
+                    "chunk": [row["chunk"]] * len(sets),
+                    "sketch": [_sketch(s) if len(p) else None for s, p in zip(sets, found)],
                 },
                 schema=arrow,
             )
@@ -153,12 +201,11 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
 
     # One row per group of equal sets, named by the smallest document that holds its prefix.
     members = described.select("doc_id", "n_shingles", "digest").where("n_shingles > 0")
-    held = described.where("shingles is not null")
-    groups = held.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
-    sets = held.join(groups.select("id"), F.col("doc_id") == F.col("id"), "left_semi").select(
-        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "prefix", "shingles"
-    )
-    entries = staged(sets.select("id", "n", F.explode("prefix").alias("token")), "prefix-entries")
+    held = described.where("sketch is not null").withColumnRenamed("n_shingles", "n")
+    first = held.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    groups = held.join(first, ["digest", "doc_id"]).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
+    groups = staged(groups, "document-groups")
+    entries = groups.select("id", "n", F.explode("prefix").alias("token"))
     hubs = entries.groupBy("token").agg(F.min(F.struct(F.xxhash64("id").alias("h"), "id", "n")).alias("hub"), F.count("*").alias("groups"))
     near = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     spokes = entries.join(hubs.where("groups > 1"), "token").select("id", "n", F.col("hub.id").alias("other"), F.col("hub.n").alias("m"))
@@ -168,7 +215,7 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
         return pairs.select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst")).distinct()
 
     tried = staged(ordered(spokes), "hub-pairs")
-    links = staged(verified(tried, sets, percent), "hub-links")
+    links = verified(tried, groups, chunks, width, percent)
     component = connected_components(links)
 
     # What is left: pairs with a common prefix shingle whose groups are still apart.
@@ -178,10 +225,10 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     others = open_entries.select("token", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component_id").alias("place"))
     rest = ordered(open_entries.join(others, "token").where("component_id < place"))
     rest = rest.join(tried, ["src", "dst"], "left_anti")
-    links = links.union(staged(verified(rest, sets, percent), "other-links"))
+    links = links.union(verified(staged(rest, "other-pairs"), groups, chunks, width, percent))
 
     named = groups.join(connected_components(links), "id", "left")
-    named = named.select("digest", "n_shingles", F.coalesce("component_id", "id").alias("group_component"))
+    named = named.select("digest", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("group_component"))
     whole = members.join(named, ["digest", "n_shingles"], "left")
     # A group's name need not be the smallest id of its component's members.
     whole = whole.withColumn(

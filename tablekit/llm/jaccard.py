@@ -32,6 +32,13 @@ _FOLDED[65:91] = BYTE_VALUES[97:123]  # A to Z count as a to z
 LOOK_AHEAD = 1.25
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    new = np.ones(len(values), np.bool_)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def shingle_sets(chunk: Chunk, width: int) -> list[np.ndarray]:
     """Each document's distinct shingles as sorted hashes; a shorter text is one shingle."""
     hashes, ends = words(chunk, _FOLDED)
@@ -39,7 +46,7 @@ def shingle_sets(chunk: Chunk, width: int) -> list[np.ndarray]:
     every = rolling.every(width) if len(hashes) >= width else np.zeros(0, np.uint64)
     for end in ends.tolist():
         if end - begin >= width:
-            out.append(np.unique(every[begin : end - width + 1]))
+            out.append(_distinct(every[begin : end - width + 1]))
         elif end > begin:
             out.append(rolling.at(np.array([begin]), end - begin) + np.uint64(end - begin))
         else:
@@ -167,7 +174,7 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     frequent = frequent_shingles(chunks, width, percent, parts)
 
     def heads(chunk: Chunk) -> np.ndarray:
-        return np.unique(np.concatenate(prefixes(shingle_sets(chunk, width), frequent, percent)))
+        return _distinct(np.concatenate(prefixes(shingle_sets(chunk, width), frequent, percent)))
 
     schema = "doc_id long, n_shingles long, digest long, prefix array<long>, chunk long, sketch binary"
     arrow = arrow_schema(docs, schema)

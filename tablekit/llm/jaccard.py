@@ -6,7 +6,7 @@ prefix shingle are compared. Documents with equal sets are one group from the st
 enters the join once, however many copies it has, and is expanded at the end.
 
 Comparing all pairs of a large family of near copies is not needed to know that they belong
-together. Each group is first compared with one hub per prefix shingle; then only pairs that are
+together. Each group is first compared with a few hubs per prefix shingle; then only pairs that are
 still in different components are compared.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.common import arrow_schema, connected_components, staged
@@ -28,8 +28,10 @@ from tablekit.sources import warehouse_table
 
 _FOLDED = BYTE_VALUES.copy()
 _FOLDED[65:91] = BYTE_VALUES[97:123]  # A to Z count as a to z
+#: Groups of each prefix shingle that all others with it are compared with at first.
+HUBS = 12
 #: The first exchange looks this much further than the prefix, to see past frequent shingles.
-LOOK_AHEAD = 1.25
+LOOK_AHEAD = 3
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -63,11 +65,11 @@ def prefix_size(size: int, percent: int) -> int:
 def frequent_shingles(chunks: DataFrame, width: int, percent: int, parts: int) -> np.ndarray:
     """The shingles near the front of so many sets that they should come last.
 
-    They are at least 1 in 20,000 documents (and 40), so their number has a bound that does not
+    They are in at least 1 of 20,000 documents (and 8), so their number has a bound that does not
     grow with the data.
     """
     documents = chunks.agg(F.sum(F.length("ids") / 8)).first()[0] or 0
-    least = max(40, int(documents) // 20_000)
+    least = max(8, int(documents) // 20_000)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
@@ -213,9 +215,11 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     groups = held.join(first, ["digest", "doc_id"]).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
     groups = staged(groups, "document-groups")
     entries = groups.select("id", "n", F.explode("prefix").alias("token"))
-    hubs = entries.groupBy("token").agg(F.min(F.struct(F.xxhash64("id").alias("h"), "id", "n")).alias("hub"), F.count("*").alias("groups"))
+    by_hash = Window.partitionBy("token").orderBy(F.xxhash64("id"), "id")
+    hubs = entries.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= HUBS)
+    hubs = hubs.select("token", F.col("id").alias("other"), F.col("n").alias("m"))
     near = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    spokes = entries.join(hubs.where("groups > 1"), "token").select("id", "n", F.col("hub.id").alias("other"), F.col("hub.n").alias("m"))
+    spokes = entries.join(hubs, "token")
 
     def ordered(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where("id <> other").where(near)
@@ -228,7 +232,7 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     # What is left: pairs with a common prefix shingle whose groups are still apart.
     placed = entries.join(component, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     apart = placed.groupBy("token").agg(F.min("component_id").alias("a"), F.max("component_id").alias("b"), F.count("*").alias("c"))
-    open_entries = placed.join(apart.where("a < b and c > 2").select("token"), "token", "left_semi")
+    open_entries = placed.join(apart.where(f"a < b and c > {HUBS}").select("token"), "token", "left_semi")
     others = open_entries.select("token", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component_id").alias("place"))
     rest = ordered(open_entries.join(others, "token").where("component_id < place"))
     rest = rest.join(tried, ["src", "dst"], "left_anti")

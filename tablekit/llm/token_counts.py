@@ -13,6 +13,7 @@ table of counts is computed once per distinct word and added up along the text.
 from __future__ import annotations
 
 from functools import lru_cache
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +34,7 @@ class PrefixCounter:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = model.get_piece_size()
         self.order = {
-            model.id_to_piece(i): i
+            model.id_to_piece(i): -model.get_score(i)
             for i in range(size)
             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
         }
@@ -49,9 +50,9 @@ class PrefixCounter:
         """The pieces of a short text: the best-ranked neighbours merge first, leftmost on ties."""
         parts, order = list(text), self.order
         while len(parts) > 1:
-            ranks = [order.get(a + b, 1 << 40) for a, b in zip(parts, parts[1:])]
+            ranks = [order.get(a + b, inf) for a, b in zip(parts, parts[1:])]
             best = min(ranks)
-            if best == 1 << 40:
+            if best == inf:
                 break
             at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]

@@ -14,11 +14,6 @@ def at_most(df: DataFrame, column: str, bound: float | int) -> DataFrame:
     return df.where(F.col(column) <= F.lit(bound))
 
 
-def greater_than(df: DataFrame, column: str, bound: float | int) -> DataFrame:
-    """Rows where ``column > bound``. NULL drops the row; NaN counts as greater, so it stays."""
-    return df.where(F.col(column) > F.lit(bound))
-
-
 def at_least_day(df: DataFrame, column: str, day: str | dt.date) -> DataFrame:
     """Rows at or after midnight starting ``day`` (an ISO date), NULLs dropped.
 

@@ -12,6 +12,10 @@ the Parquet scan and prune partitions of a date-partitioned copy.
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -261,3 +265,30 @@ FROM daily_facts GROUP BY date ORDER BY date NULLS LAST
 
 def late_arrivals_per_date(spark: SparkSession, warehouse: str) -> DataFrame:
     return late_arrivals(facts(spark, warehouse))
+
+
+def latest_deliveries(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One row per ``row_id``: repeated deliveries of a record are copies, and one of them stays."""
+    return facts(spark, warehouse).dropDuplicates(["row_id"])
+
+
+LATEST_DELIVERIES_SQL = "SELECT DISTINCT ON (row_id) * FROM daily_facts"
+
+
+def normalised_code(code: str | None) -> str | None:
+    """A code without outer white space, in one letter case and one Unicode form."""
+    if code is None:
+        return None
+    return unicodedata.normalize("NFC", unicodedata.normalize("NFD", code.strip()).casefold())
+
+
+def normalised_code_report(spark: SparkSession, warehouse: str, cutoff: str = REPORT_CUTOFF) -> DataFrame:
+    """The per-code report since ``cutoff`` with all spellings of a code counted as one."""
+
+    def fold(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for codes in batches:
+            yield codes.map({code: normalised_code(code) for code in codes.dropna().unique()}).astype(object)
+
+    folded = F.pandas_udf(fold, "string")
+    kept = at_least_day(facts(spark, warehouse), "date", cutoff).select("date", "colonne1", "colonne2")
+    return code_report(kept.withColumn("colonne1", folded("colonne1")), cutoff=cutoff)

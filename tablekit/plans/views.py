@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,21 +70,28 @@ def greeting(spark: SparkSession, warehouse: str) -> DataFrame:
     return sql_query(spark, GREETING_QUERY)
 
 
-CODES_BY_ROWS_QUERY = """
+CODES_BY_ROWS_SQL = """
 SELECT colonne1, count(*) AS n_rows, count(DISTINCT date) AS n_dates
-FROM {daily_facts} GROUP BY colonne1 ORDER BY n_rows DESC, colonne1
+FROM daily_facts GROUP BY colonne1 ORDER BY n_rows DESC, colonne1
 """
-CODES_BY_ROWS_SQL = CODES_BY_ROWS_QUERY.replace("{daily_facts}", "daily_facts")
 
 WAREHOUSE_TABLES = ("daily_facts", "users", "scores", "csv_lines")
 
 
-def any_sql_over_warehouse(spark: SparkSession, warehouse: str, text: str = CODES_BY_ROWS_QUERY) -> DataFrame:
-    """Run SQL ``text`` over the warehouse tables, which it names as ``{daily_facts}``,
-    ``{users}``, ``{scores}`` and ``{csv_lines}``; only the tables it names are read."""
-    frames = {
-        name: spark.read.parquet(table_path(warehouse, name))
-        for name in WAREHOUSE_TABLES
-        if "{" + name + "}" in text
-    }
-    return sql_query(spark, text, **frames)
+def any_sql_over_warehouse(spark: SparkSession, warehouse: str, text: str = CODES_BY_ROWS_SQL) -> DataFrame:
+    """Run any SQL ``text``, unchanged, with the warehouse tables under their plain names.
+
+    The names are temporary views for the time of the call. A view of the same name that the
+    session already has is left alone and used instead.
+    """
+    own = []
+    for name in WAREHOUSE_TABLES:
+        taken = any(t.isTemporary and t.name == name for t in spark.catalog.listTables(pattern=name))
+        if re.search(rf"\b{name}\b", text, re.IGNORECASE) and not taken:
+            spark.read.parquet(table_path(warehouse, name)).createTempView(name)
+            own.append(name)
+    try:
+        return spark.sql(text)
+    finally:
+        for name in own:
+            spark.catalog.dropTempView(name)

@@ -30,8 +30,6 @@ from tablekit.session import application_folder
 DATABASE = "warehouse_db"
 # The warehouse copies are refreshed on every run: an older copy of a table is replaced.
 REFRESH = "overwrite"
-# Tables made by create_daily_counts in this application, which a rerun may replace.
-_CREATED: set[tuple[str, str]] = set()
 
 
 def warehouse_database(spark: SparkSession, name: str = DATABASE) -> str:
@@ -51,49 +49,41 @@ def databases_after_saving_facts(spark: SparkSession, warehouse: str) -> DataFra
     return list_databases(spark)
 
 
-WAREHOUSE_TABLES = ("daily_facts", "users", "scores")
 SAVED_TABLES_SQL = """
-SELECT 'warehouse_db' AS namespace, name AS tableName, false AS isTemporary
+SELECT 'listing_db' AS namespace, name AS tableName, false AS isTemporary
 FROM (VALUES ('daily_facts'), ('users'), ('scores')) saved(name)
 """
 
 
-def tables_of_warehouse_database(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Save ``daily_facts``, ``users`` and ``scores`` in ``warehouse_db``, then list them.
+LISTING_DATABASE = "listing_db"
 
-    The listing is limited to the three saved names, because other jobs keep their own
-    tables (daily counts, the date-partitioned copy) in the same database.
+
+def tables_of_listing_database(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Save ``daily_facts``, ``users`` and ``scores`` in a database of their own, and list it.
+
+    The listing has every table of the database, also one that someone else put there.
     """
-    db = warehouse_database(spark)
-    save_table(facts(spark, warehouse), f"{db}.daily_facts", mode=REFRESH)
-    save_table(users(spark, warehouse), f"{db}.users", mode=REFRESH)
-    save_table(scores(spark, warehouse), f"{db}.scores", mode=REFRESH)
-    return list_tables(spark, db, WAREHOUSE_TABLES)
+    warehouse_database(spark, LISTING_DATABASE)
+    for name, table in (("daily_facts", facts), ("users", users), ("scores", scores)):
+        save_table(table(spark, warehouse), f"{LISTING_DATABASE}.{name}", mode=REFRESH)
+    return list_tables(spark, LISTING_DATABASE).where("not isTemporary")
 
 
 DAILY_COUNTS_QUERY = "SELECT date, count(*) AS total FROM {source} GROUP BY date"
 
 
 def create_daily_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    """``CREATE TABLE warehouse_db.daily_counts AS SELECT date, count(*) ...``, read back.
+    """``CREATE TABLE listing_db.daily_counts AS SELECT date, count(*) ...``, read back.
 
-    The statement fails if the table exists. Only a table that this job created earlier in
-    the same application is dropped first, so the job can run again.
+    The statement fails if the table exists, and the existing table stays as it is.
     """
     db = warehouse_database(spark)
-    name = f"{db}.daily_counts"
-    key = (spark.sparkContext.applicationId, name)
-    if key in _CREATED:
-        spark.sql(f"DROP TABLE IF EXISTS {db}.daily_counts")
-        _CREATED.discard(key)
     register_view(facts(spark, warehouse), "daily_facts_source")
-    table = create_table_as_select(spark, name, DAILY_COUNTS_QUERY.format(source="daily_facts_source"))
-    _CREATED.add(key)
-    return table
+    return create_table_as_select(spark, f"{db}.daily_counts", DAILY_COUNTS_QUERY.format(source="daily_facts_source"))
 
 
 def users_by_qualified_and_bare_name(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Save ``users`` as ``warehouse_db.users``; read it as ``warehouse_db.users`` and as
+    """Save ``users`` as ``listing_db.users``; read it as ``warehouse_db.users`` and as
     ``users`` with ``warehouse_db`` current; return the rows, having checked both reads
     name the same table."""
     db = warehouse_database(spark)
@@ -103,9 +93,10 @@ def users_by_qualified_and_bare_name(spark: SparkSession, warehouse: str) -> Dat
     spark.catalog.setCurrentDatabase(db)
     try:
         bare = read_table(spark, "users")
+        named = spark.catalog.getTable("users")
     finally:
         spark.catalog.setCurrentDatabase(previous)
-    if bare.schema != qualified.schema or set(bare.inputFiles()) != set(qualified.inputFiles()):
+    if named != spark.catalog.getTable(f"{db}.users"):
         raise RuntimeError("bare and qualified names resolved to different tables")
     return bare
 

@@ -37,32 +37,19 @@ CSV_OPTIONS = {
 }
 
 
-def spread_for_write(df: DataFrame) -> DataFrame:
-    """``df`` spread over every core when its plan has fewer partitions than that.
-
-    A small table stored as one file reads as one or two partitions, and a write would then
-    run on one or two cores. Large inputs already have more partitions than cores and pass
-    unchanged, so this never adds a shuffle at scale.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def write_parquet(df: DataFrame, path: str, mode: str | None = None) -> None:
     """Write ``df`` as Parquet into folder ``path``; an existing folder is an error without a mode."""
-    spread_for_write(df).write.mode(mode or "errorifexists").parquet(path)
+    df.write.mode(mode or "errorifexists").parquet(path)
 
 
 def write_parquet_partitioned(df: DataFrame, path: str, column: str, mode: str | None = None) -> None:
     """Write ``df`` as Parquet into ``path`` with one sub-folder per value of ``column``."""
-    spread_for_write(df).write.mode(mode or "errorifexists").partitionBy(column).parquet(path)
+    df.write.mode(mode or "errorifexists").partitionBy(column).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str | None = None) -> None:
     """Write ``df`` as CSV with a header line in each part file; see the module notes."""
-    spread_for_write(df).write.mode(mode or "errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode or "errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_exact(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

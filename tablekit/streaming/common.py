@@ -22,6 +22,10 @@ class StreamSource:
     schema: StructType | None = None
 
 
+#: Bytes of files in one micro-batch, so that a long history is read in steps that can resume.
+BATCH_BYTES = 64 << 30
+
+
 def file_system(spark: SparkSession, path: str):
     """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path.
 
@@ -46,12 +50,15 @@ def read_parquet_stream(
 ) -> DataFrame:
     """The files of ``source`` as a stream of rows, in file order, with their stored schema."""
     batch = spark.read
-    stream = spark.readStream
+    # By default a file much older than the newest one is skipped, as after a copy that keeps times.
+    stream = spark.readStream.option("maxFileAge", "36500d")
     if source.glob:
         batch = batch.option("pathGlobFilter", source.glob)
         stream = stream.option("pathGlobFilter", source.glob)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        stream = stream.option("maxBytesPerTrigger", BATCH_BYTES)
     schema = source.schema or batch.parquet(source.folder).schema
     return stream.schema(schema).parquet(source.folder)
 

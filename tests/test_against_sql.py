@@ -46,7 +46,7 @@ CASES = [
     (exports.code_report_to_csv, facts.CODE_REPORT_SQL),
     (warehouse_catalog.users_by_qualified_and_bare_name, scores.ALL_USERS_SQL),
     (warehouse_catalog.partitioned_facts, facts.ALL_FACTS_SQL),
-    (warehouse_catalog.create_daily_counts, facts.COUNT_PER_DATE_SQL),
+    (facts.latest_deliveries, facts.LATEST_DELIVERIES_SQL),
     (extract.streaming_daily_extract, facts.EXTRACT_SINCE_SQL),
     (report.streaming_code_report, facts.CODE_REPORT_SQL),
     (report.streaming_date_report, facts.DATE_REPORT_SQL),
@@ -57,7 +57,7 @@ CASES = [
     (sequences.facts_sequence, sequences.FACTS_SEQUENCE_SQL),
     (sequences.powers_report, sequences.POWERS_SQL),
     (sequences.bucket_stats_report, sequences.BUCKET_STATISTICS_SQL),
-    (warehouse_catalog.tables_of_warehouse_database, warehouse_catalog.SAVED_TABLES_SQL),
+    (warehouse_catalog.tables_of_listing_database, warehouse_catalog.SAVED_TABLES_SQL),
 ]
 
 

@@ -18,18 +18,20 @@ def test_databases_include_default_and_the_warehouse(spark, sf001):
 
 def test_tables_of_the_database_exclude_temporary_views(spark, sf001):
     spark.range(1).createOrReplaceTempView("some_temp_view")
-    rows = wc.tables_of_warehouse_database(spark, sf001).collect()
-    again = wc.tables_of_warehouse_database(spark, sf001).collect()
+    rows = wc.tables_of_listing_database(spark, sf001).collect()
+    again = wc.tables_of_listing_database(spark, sf001).collect()
     assert sorted((r.namespace, r.tableName, r.isTemporary) for r in rows) == [
-        ("warehouse_db", "daily_facts", False),
-        ("warehouse_db", "scores", False),
-        ("warehouse_db", "users", False),
+        ("listing_db", "daily_facts", False),
+        ("listing_db", "scores", False),
+        ("listing_db", "users", False),
     ]
     assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
 
 
 def test_create_table_as_select_refuses_an_existing_table(spark, sf001):
     counts = wc.create_daily_counts(spark, sf001)
+    with pytest.raises(Exception, match="(?i)already exists"):
+        wc.create_daily_counts(spark, sf001)
     assert counts.groupBy().sum("total").first()[0] == spark.read.parquet(f"{sf001}/daily_facts.parquet").count()
     with pytest.raises(Exception, match="(?i)already exists"):
         create_table_as_select(spark, "warehouse_db.daily_counts", "SELECT 1 AS total")

@@ -30,7 +30,7 @@ _FOLDED = BYTE_VALUES.copy()
 _FOLDED[65:91] = BYTE_VALUES[97:123]  # A to Z count as a to z
 #: Groups of each prefix shingle that all others with it are compared with at first.
 HUBS = 12
-#: The first exchange looks this much further than the prefix, to see past frequent shingles.
+#: The first search for frequent shingles looks this many times as far as the prefix.
 LOOK_AHEAD = 3
 
 
@@ -62,18 +62,33 @@ def prefix_size(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1 if size else 0
 
 
-def frequent_shingles(chunks: DataFrame, width: int, percent: int, parts: int) -> np.ndarray:
-    """The shingles near the front of so many sets that they should come last.
+def _is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), np.bool_)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
-    They are in at least 1 of 20,000 documents (and 8), so their number has a bound that does not
-    grow with the data.
+
+def _looked_at(shingles: np.ndarray, percent: int, known: np.ndarray | None) -> np.ndarray:
+    """The part of a set in which frequent shingles are searched for.
+
+    At first that is its front. Once some are ``known``, only a set whose front has too few others to
+    fill the prefix needs a further look, and that takes in all the rest.
     """
-    documents = chunks.agg(F.sum(F.length("ids") / 8)).first()[0] or 0
-    least = max(8, int(documents) // 20_000)
+    prefix = prefix_size(len(shingles), percent)
+    front = shingles[: prefix * LOOK_AHEAD]
+    if known is None:
+        return front
+    others = len(front) - int(_is_in(front, known).sum())
+    return shingles[len(front) :] if others < prefix else shingles[:0]
+
+
+def _found_often(chunks: DataFrame, width: int, percent: int, parts: int, least: int, known: np.ndarray | None) -> np.ndarray:
+    """The shingles that at least ``least`` documents have in the part looked at, sorted."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
-            heads = [s[: int(prefix_size(len(s), percent) * LOOK_AHEAD)] for s in shingle_sets(Chunk.read(row), width)]
+            heads = [_looked_at(s, percent, known) for s in shingle_sets(Chunk.read(row), width)]
             names, counts = np.unique(np.concatenate(heads), return_counts=True)
             yield from parcels(row["chunk"], names, {"names": names, "counts": counts.astype(np.int32)}, parts)
 
@@ -90,11 +105,24 @@ def frequent_shingles(chunks: DataFrame, width: int, percent: int, parts: int) -
     return np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(bytes(r["names"]), np.uint64) for r in found)]))
 
 
+def frequent_shingles(chunks: DataFrame, width: int, percent: int, parts: int) -> np.ndarray:
+    """The shingles that would be in so many prefixes that they should come last.
+
+    They are in at least 1 of 20,000 documents (and 8), so their number has a bound that does not
+    grow with the data. A second search covers documents that mostly consist of common passages.
+    """
+    documents = chunks.agg(F.sum(F.length("ids") / 8)).first()[0] or 0
+    least = max(8, int(documents) // 20_000)
+    first = _found_often(chunks, width, percent, parts, least, None)
+    if not len(first):
+        return first
+    return np.union1d(first, _found_often(chunks, width, percent, parts, least, first))
+
+
 def prefixes(sets: list[np.ndarray], frequent: np.ndarray, percent: int) -> list[np.ndarray]:
     """The first shingles of each set in the global order: by hash, with ``frequent`` ones last."""
     every = np.concatenate(sets)
-    at = np.searchsorted(frequent, every)
-    last = frequent[np.minimum(at, len(frequent) - 1)] == every if len(frequent) else np.zeros(len(every), np.bool_)
+    last = _is_in(every, frequent)
     out = []
     for own, late in zip(sets, np.split(last, np.cumsum([len(s) for s in sets])[:-1])):
         out.append(np.concatenate([own[~late], own[late]])[: prefix_size(len(own), percent)])
@@ -178,7 +206,7 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     def heads(chunk: Chunk) -> np.ndarray:
         return _distinct(np.concatenate(prefixes(shingle_sets(chunk, width), frequent, percent)))
 
-    schema = "doc_id long, n_shingles long, digest long, prefix array<long>, chunk long, sketch binary"
+    schema = "doc_id long, n_shingles long, digest long, prefix array<long>, before array<int>, chunk long, sketch binary"
     arrow = arrow_schema(docs, schema)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,6 +227,7 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
                     "n_shingles": [len(s) for s in sets],
                     "digest": digests,
                     "prefix": found,
+                    "before": [np.flatnonzero(k).astype(np.int32) for k in kept],
                     "chunk": [row["chunk"]] * len(sets),
                     "sketch": [_sketch(s) if len(p) else None for s, p in zip(sets, found)],
                 },
@@ -214,18 +243,20 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     first = held.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     groups = held.join(first, ["digest", "doc_id"]).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
     groups = staged(groups, "document-groups")
-    entries = groups.select("id", "n", F.explode("prefix").alias("token"))
-    by_hash = Window.partitionBy("token").orderBy(F.xxhash64("id"), "id")
-    hubs = entries.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= HUBS)
-    hubs = hubs.select("token", F.col("id").alias("other"), F.col("n").alias("m"))
-    near = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    spokes = entries.join(hubs, "token")
+    entries = groups.select("id", "n", F.explode(F.arrays_zip("prefix", "before")).alias("at"))
+    # If two sets have this shingle as their first common one, no more than ``reach`` are common.
+    entries = entries.select("id", "n", F.col("at.prefix").alias("token"), (F.col("n") - F.col("at.before")).alias("reach"))
+    # Sets with few shingles of their own are the middle of their family, and link most of it.
+    central = Window.partitionBy("token").orderBy(F.desc(F.col("reach") / F.col("n")), F.xxhash64("id"), "id")
+    hubs = entries.withColumn("place", F.row_number().over(central)).where(F.col("place") <= HUBS)
+    hubs = hubs.select("token", F.col("id").alias("other"), F.col("n").alias("m"), F.col("reach").alias("other_reach"))
+    near = f"{100 + percent} * least(reach, other_reach) >= {percent} * (n + m)"
 
     def ordered(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where("id <> other").where(near)
         return pairs.select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst")).distinct()
 
-    tried = staged(ordered(spokes), "hub-pairs")
+    tried = staged(ordered(entries.join(hubs, "token")), "hub-pairs")
     links = verified(tried, groups, chunks, width, percent)
     component = connected_components(links)
 
@@ -233,8 +264,17 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     placed = entries.join(component, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     apart = placed.groupBy("token").agg(F.min("component_id").alias("a"), F.max("component_id").alias("b"), F.count("*").alias("c"))
     open_entries = placed.join(apart.where(f"a < b and c > {HUBS}").select("token"), "token", "left_semi")
-    others = open_entries.select("token", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component_id").alias("place"))
-    rest = ordered(open_entries.join(others, "token").where("component_id < place"))
+    # The larger set of a pair names the sizes that its reach allows; few smaller ones are in reach at all.
+    band = "cast(floor(ln({}) / ln(1.03)) as int)"
+    low, high = f"ceil({percent} * n / 100)", f"least(n, floor({100 + percent} * reach / {percent}) - n)"
+    larger = open_entries.where(f"{high} >= {low}").withColumn(
+        "band", F.explode(F.expr(f"sequence({band.format(low)}, {band.format(high)})"))
+    )
+    smaller = open_entries.where(f"{100 + percent} * reach >= {2 * percent} * n").select(
+        "token", F.expr(band.format("n")).alias("band"), F.col("id").alias("other"), F.col("n").alias("m"),
+        F.col("reach").alias("other_reach"), F.col("component_id").alias("place"),
+    )
+    rest = ordered(larger.join(smaller, ["token", "band"]).where("component_id <> place and m <= n"))
     rest = rest.join(tried, ["src", "dst"], "left_anti")
     links = links.union(verified(staged(rest, "other-pairs"), groups, chunks, width, percent))
 

@@ -194,4 +194,4 @@ def documents_without_repeated_bytes(spark: SparkSession, warehouse: str) -> Dat
     return kept.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    )

@@ -72,7 +72,7 @@ def format_turns(conversations: DataFrame, rank_file: str) -> DataFrame:
         F.row_number().over(in_order).alias("position"),
         F.coalesce(before, F.lit(0)).cast("long").alias("token_start"),
         "ids", "loss_from", "loss_to",
-    )
+    )
 
 
 def loss_mask(turns: list[tuple[int, int, int]]) -> list[int]:

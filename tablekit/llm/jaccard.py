@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tablekit.llm.common import arrow_schema, connected_components, staged
 from tablekit.llm.passages import (
     Chunk, Rolling, answers_in_order, chunked, each_row, mix, names_elsewhere, parcels, part_count,
-)
+)
 from tablekit.llm.word_passages import BYTE_VALUES, words
 from tablekit.sources import warehouse_table
 
@@ -273,7 +273,7 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     smaller = open_entries.where(f"{100 + percent} * reach >= {2 * percent} * n").select(
         "token", F.expr(band.format("n")).alias("band"), F.col("id").alias("other"), F.col("n").alias("m"),
         F.col("reach").alias("other_reach"), F.col("component_id").alias("place"),
-    )
+    )
     rest = ordered(larger.join(smaller, ["token", "band"]).where("component_id <> place and m <= n"))
     rest = rest.join(tried, ["src", "dst"], "left_anti")
     links = links.union(verified(staged(rest, "other-pairs"), groups, chunks, width, percent))

@@ -126,7 +126,7 @@ def fit_quality(labelled: DataFrame, waves: int = 192, width: float = 6.0, ridge
     model = QualityModel(
         np.zeros(STATISTICS), np.ones(STATISTICS), rng.normal(0, 1 / width, (STATISTICS, waves)),
         rng.uniform(0, 2 * np.pi, waves), np.zeros(waves + STATISTICS + 1), np.zeros(1), np.full(1, 0.5),
-    )
+    )
     if labelled.isEmpty():
         return model
 

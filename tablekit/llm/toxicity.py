@@ -26,7 +26,7 @@ IDENTITY_TERMS = (
     "african", "arab", "asian", "atheists", "black", "catholic", "christian", "christians", "disabled",
     "elderly", "european", "gay", "hispanic", "immigrants", "jewish", "jews", "latino", "lesbian", "men",
     "muslim", "muslims", "refugees", "transgender", "white", "women",
-)
+)
 _WORD = re.compile(r"[^\W_]+")
 #: Lengths of the word beginnings that are looked at besides whole words.
 STEMS = (4, 5, 6)

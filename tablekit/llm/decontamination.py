@@ -21,33 +21,58 @@ from tablekit.sources import warehouse_table
 Q = 8
 #: Edits allowed in a hundred bytes of an item.
 EDITS = 8
-#: Width of a band of diagonals; two neighbouring ones hold any alignment with so many edits.
+#: Least width of a band of diagonals. Bands are at least as wide as the item's edit budget, so two
+#: neighbouring ones hold any alignment within it.
 BAND = 32
 #: Bytes of benchmark text that are searched for in one pass over the documents.
 BLOCK = 4 << 20
-_FOLD = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+_SPACES = bytes(32 if 9 <= b <= 13 else b for b in range(256))
+
+
+def folded(text: bytes) -> bytes:
+    """UTF-8 ``text`` without letter case, in any script, and with one kind of white space.
+
+    Upper case comes first, since some letters share theirs. Each character is folded on its own,
+    though not always to as many bytes.
+    """
+    if text.isascii():
+        return text.lower().translate(_SPACES)
+    whole = text.decode("utf-8", "surrogateescape").upper().casefold()
+    return whole.encode("utf-8", "surrogateescape").translate(_SPACES)
+
+
+def original_places(text: bytes, places: np.ndarray) -> np.ndarray:
+    """Where ``places`` of the folded text are in ``text``; inside a character, where that begins."""
+    if text.isascii():
+        return places
+    characters = [c.encode("utf-8", "surrogateescape") for c in text.decode("utf-8", "surrogateescape")]
+    widths = {c: len(folded(c)) for c in set(characters)}
+    after = np.cumsum([0] + [widths[c] for c in characters])
+    before = np.cumsum([0] + [len(c) for c in characters])
+    return before[np.searchsorted(after, places, side="right") - 1]
 
 
 def edit_budget(length: int) -> int:
-    """Edits allowed for an item: a share of its length, as far as the lemma still excludes text."""
-    return max(0, min(length * EDITS // 100, BAND, (length - 2 * Q) // Q))
+    """Edits allowed for an item: a share of its length, for which the lemma always excludes text."""
+    return length * EDITS // 100
 
 
-def edit_distance(item: bytes, text: bytes, budget: int) -> tuple[int, int] | None:
+def edit_distance(item: bytes, text: bytes, budget: int, band: int = BAND, missing: int = 0) -> tuple[int, int] | None:
     """The fewest edits that turn ``item`` into some stretch of ``text``, and where that ends.
 
-    Only alignments that start in the first ``BAND + 2 * budget`` places are looked at, within a
-    band. None if the budget does not suffice.
+    Only alignments that start in the first ``2 * (band + budget)`` places are looked at, and
+    stay within as many diagonals. The first of these places may be ``missing``, when they lie before
+    the text. None if the budget does not suffice.
     """
     found = text.find(item)
     if found >= 0:
-        return 0, found + len(item)
+        return 0, missing + found + len(item)
     if not budget:
         return None
-    width = 2 * BAND + 2 * budget + 1
+    width = 2 * band + 2 * budget + 1
     data = np.full(len(item) + width, 256, np.int32)
-    own = np.frombuffer(text[: len(data)], np.uint8)
-    data[: len(own)] = own
+    own = np.frombuffer(text[: len(data) - missing], np.uint8)
+    data[missing : missing + len(own)] = own
     # cost[j] is the fewest edits for the items' first i bytes against text that ends at i + j.
     steps = np.arange(width)
     cost = np.zeros(width, np.int32)
@@ -59,17 +84,18 @@ def edit_distance(item: bytes, text: bytes, budget: int) -> tuple[int, int] | No
         if cost.min() > budget:
             return None
     at = int(cost.argmin())
-    return int(cost[at]), min(len(item) + at, len(text))
+    return int(cost[at]), min(len(item) + at, missing + len(text))
 
 
 class ItemIndex:
     """The q-grams of some benchmark items, with a small table that rules most of a text out."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        folded = [(i, (text or "").encode().translate(_FOLD).strip()) for i, text in items]
-        self.items = [(i, text) for i, text in folded if len(text) >= 2 * Q]
+        known = [(i, folded((text or "").encode()).strip()) for i, text in items]
+        self.items = [(i, text) for i, text in known if len(text) >= 2 * Q]
         self.lengths = np.array([len(text) for _, text in self.items], np.int64)
         self.budgets = np.array([edit_budget(len(text)) for _, text in self.items], np.int64)
+        self.bands = np.maximum(self.budgets, BAND)
         self.needed = self.lengths - Q + 1 - Q * self.budgets
         grams = [self.grams(np.frombuffer(text, np.uint8)) for _, text in self.items]
         every = np.concatenate([np.zeros(0, np.uint64), *grams])
@@ -99,7 +125,7 @@ class ItemIndex:
         if not len(hits) or not len(self.keys):
             return []
         # A region that reaches an item's bound has a stretch of this many places with this many hits.
-        dense = int(min(self.needed / (self.lengths / 64 + 2)))
+        dense = int(min(self.needed / ((self.lengths + self.budgets) / 64 + 2)))
         near = np.bincount(hits >> 6, minlength=(len(text) >> 6) + 2)
         if dense > 1:
             good = near >= dense
@@ -114,9 +140,9 @@ class ItemIndex:
         counts = self.count[key]
         at = np.repeat(self.first[key] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         item = self.item[at]
-        # Diagonals are counted from a multiple of the band, so they are never negative.
-        shift = (int(self.lengths.max()) // BAND + 1) * BAND
-        band = (np.repeat(hits, counts) - self.place[at] + shift) // BAND
+        # Diagonals are counted from the longest item's length, so they are never negative.
+        shift = int(self.lengths.max())
+        band = (np.repeat(hits, counts) - self.place[at] + shift) // self.bands[item]
         bands = (int(len(text)) + shift) // BAND + 2
         place, found = np.unique((np.repeat(owner, counts) * len(self.items) + item) * bands + band, return_counts=True)
         both = found.copy()
@@ -127,13 +153,14 @@ class ItemIndex:
             owner_item, band_number = divmod(code, bands)
             number, which = divmod(owner_item, len(self.items))
             item_id, wanted = self.items[which]
-            budget = int(self.budgets[which])
+            budget, width = int(self.budgets[which]), int(self.bands[which])
             begin = int(ends[number - 1]) if number else 0
-            start = max(begin, band_number * BAND - shift - budget)
-            if start < last.get(owner_item, -1):
+            start = band_number * width - shift - budget
+            if start < last.get(owner_item, start):
                 continue  # the same occurrence, seen from the next band
-            region = text[start : min(int(ends[number]), start + len(wanted) + 2 * BAND + 2 * budget)].tobytes()
-            match = edit_distance(wanted, region, budget)
+            missing = max(begin - start, 0)
+            region = text[start + missing : min(int(ends[number]), start + len(wanted) + 2 * width + 2 * budget)].tobytes()
+            match = edit_distance(wanted, region, budget, width, missing)
             if match:
                 edits, end = match
                 last[owner_item] = start + end - budget
@@ -145,8 +172,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where documents hold items of ``benchmark`` (``item_id, text``), edited by up to 8 percent.
 
     Returns ``doc_id, item_id, start, end, edits``, one row per occurrence, with places in bytes of
-    the text; the start is exact for unedited passages. Letter case A to Z and the kind of white
-    space do not matter. Items under 16 bytes are left out, since ordinary text holds them by
+    the text; the start is exact for unedited passages. Letter case, in any script, and the kind
+    of white space do not matter, and edits are counted in bytes without them. Items under 16 bytes are left out, since ordinary text holds them by
     chance, and so are NULL texts. The benchmark is searched for in blocks of a bounded size, each
     against all documents.
     """
@@ -163,12 +190,20 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for at in range(0, batch.num_rows, 300):
                     part = batch.slice(at, 300)
                     texts = part.column("text").cast(pa.binary()).to_pylist()
-                    data = b"".join(text or b"" for text in texts).translate(_FOLD)
-                    ends = np.cumsum([len(text or b"") for text in texts])
-                    rows = index.search(np.frombuffer(data, np.uint8), ends)
+                    plain = [folded(text or b"") for text in texts]
+                    ends = np.cumsum([len(text) for text in plain])
+                    rows = index.search(np.frombuffer(b"".join(plain), np.uint8), ends)
                     if rows:
-                        ids = part.column("doc_id").to_pylist()
-                        columns = list(zip(*((ids[number], *rest) for number, *rest in rows)))
+                        ids, places = part.column("doc_id").to_pylist(), {}
+                        for number, _, start, end, _ in rows:
+                            places.setdefault(number, []).extend((start, end))
+                        for number, own in places.items():
+                            places[number] = iter(original_places(texts[number], np.array(own)).tolist())
+                        found_rows = [
+                            (ids[number], item_id, next(places[number]), next(places[number]), edits)
+                            for number, item_id, _, _, edits in rows
+                        ]
+                        columns = list(zip(*found_rows))
                         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
         part = docs.select("doc_id", "text").mapInArrow(run, schema)

@@ -162,6 +162,21 @@ def test_edited_benchmark_passages_are_found(spark):
     assert found == {1: (9, 0), 2: (9, 1)}
 
 
+def test_benchmark_passages_are_found_in_any_case_length_and_place(spark):
+    rng = random.Random(3)
+    words = lambda n, letters: " ".join("".join(rng.choices(letters, k=6)) for _ in range(n))
+    greek, accented, long = words(12, "αβγδεςσώ"), words(12, "éßıñöa"), words(290, "abcdefghij")
+    changed = list(long)
+    for at in range(20, 2000, 50):
+        changed[at] = "#"
+    texts = ["İ " + greek.upper() + " Ω", accented.upper(), "x " * 99 + "".join(changed), long[9:], greek[:30]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, greek), (1, accented), (2, long)], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.find_benchmark_passages(docs, benchmark).collect()}
+    assert {i: (r.item_id, r.edits) for i, r in found.items()} == {0: (0, 0), 1: (1, 0), 2: (2, 40), 3: (2, 9)}
+    assert texts[0].encode()[found[0].start : found[0].end].decode() == greek.upper()
+
+
 def test_classifiers_reach_their_held_out_labels(spark, sf01):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
     for scored, label in ((quality.document_quality(spark, sf01), "quality"), (toxicity.document_toxicity(spark, sf01), "toxic")):

@@ -39,8 +39,8 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
-    """Place the documents in sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Place the documents in sequences of 1,024 tokens, and keep the token ids to train on."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), keep_ids=True)
 
 
 STAGES = [

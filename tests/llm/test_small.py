@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tablekit.llm import byte_passages, chat, decontamination, embeddings, jaccard, packing, quality, token_counts
 from tablekit.llm import toxicity, word_passages
 from tablekit.llm.common import connected_components, tokenizer_file
@@ -112,6 +113,19 @@ def test_packing_is_gapless_and_complete(docs, texts, nothing):
     assert packing.pack_documents(nothing, tokenizer_file(RANKS)).count() == 0
 
 
+def test_packed_corpus_holds_its_token_ids(spark, texts, docs):
+    import tiktoken
+    from tiktoken.load import load_tiktoken_bpe
+
+    encoding = tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=load_tiktoken_bpe(tokenizer_file(RANKS)), special_tokens={})
+    parts: dict[int, bytes] = {}
+    for row in sorted(corpus_pipeline.pack(spark, docs, "").collect(), key=lambda r: (r.doc_id, r.piece)):
+        parts[row.doc_id] = parts.get(row.doc_id, b"") + bytes(row.ids)
+    for i, text in texts:
+        ids = np.frombuffer(parts[i], np.uint32).tolist()
+        assert ids[-1] == packing.SEPARATOR and encoding.decode(ids[:-1]) == (text or "")
+
+
 def test_token_counts_match_the_library(docs, texts):
     import sentencepiece
 

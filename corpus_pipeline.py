@@ -13,29 +13,50 @@ from tablekit.llm import byte_passages, decontamination, jaccard, packing, toxic
 from tablekit.llm.common import staged, tokenizer_file
 from tablekit.sources import warehouse_table
 
+#: The column with each row's own number; ids may be missing, or repeated by a second delivery.
+ROW = "input_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row that rises with the id, rows without an id last.
+
+    The numbers hold once the result is stored, as after each stage.
+    """
+    order = [F.asc_nulls_last("doc_id"), F.asc(ROW)]
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW, F.monotonically_increasing_id())
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` with the row's number as their id."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
-    """Keep documents that score under one half; the model learns from the labelled ones."""
+    """Number the documents and keep those that score under one half; the labelled ones teach the model."""
     model = toxicity.fit_toxicity(docs, warehouse_table(spark, warehouse, "labels"))
-    return toxicity.keep_clean(docs, model)
+    return toxicity.keep_clean(numbered(docs), model)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
-    """Keep the smallest id of each group of documents with similar five-word shingles."""
-    groups = jaccard.similar_documents(docs, width=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group of documents with similar five-word shingles."""
+    groups = jaccard.similar_documents(by_row(docs), width=5, percent=80)
+    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(ROW))
+    return docs.join(later, ROW, "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document has; drop texts with nothing left."""
-    cut = byte_passages.without_repeats(docs)
+    rows = docs.withColumnRenamed("doc_id", "given_id").withColumnRenamed(ROW, "doc_id")
+    cut = byte_passages.without_repeats(rows).withColumnRenamed("doc_id", ROW).withColumnRenamed("given_id", "doc_id")
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    found = decontamination.find_benchmark_passages(docs, warehouse_table(spark, warehouse, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = decontamination.find_benchmark_passages(by_row(docs), warehouse_table(spark, warehouse, "benchmark"))
+    leaked = found.select(F.col("doc_id").alias(ROW)).distinct()
+    return docs.join(leaked, ROW, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 import corpus_pipeline
 from tablekit.llm import byte_passages, chat, decontamination, embeddings, jaccard, packing, quality, token_counts
 from tablekit.llm import toxicity, word_passages
-from tablekit.llm.common import connected_components, tokenizer_file
+from tablekit.llm.common import connected_components, staged, tokenizer_file
 
 RANKS, PIECES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 pytestmark = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="needs vocabulary files")
@@ -97,6 +97,19 @@ def test_similar_documents_match_brute_force(docs, texts, nothing):
     assert jaccard.similar_documents(nothing).count() == 0
 
 
+def test_similar_rows_are_dropped_whatever_their_ids(spark):
+    first, other = (" ".join(f"{name}{n}" for n in range(60)) for name in "ab")
+    # Made-up deliveries: one row came twice, and one id has two texts.
+    rows = [(5, first), (5, first), (7, first + " more"), (7, other), (None, other), (3, "alone")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    stored = staged(corpus_pipeline.numbered(table), "numbered")
+    kept = corpus_pipeline.keep_one_of_similar(spark, stored, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, "alone"), (5, first), (7, other)]
+    cut = corpus_pipeline.drop_repeated_passages(spark, stored, "")
+    assert cut.columns == stored.columns
+    assert sorted((r.doc_id, r.text) for r in cut.collect() if r.text.strip() != "more") == [(3, "alone"), (5, first), (7, other)]
+
+
 def test_packing_is_gapless_and_complete(docs, texts, nothing):
     rows = packing.pack_documents(docs, tokenizer_file(RANKS), capacity=64, keep_ids=True).collect()
     sequences: dict[int, list] = {}

@@ -181,10 +181,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the passages cut that :func:`remove_repeated_bytes` finds, all columns kept.
 
     What is left of a character that was cut in two goes as well. Documents of which nothing but
-    white space is left are dropped. A NULL text becomes an empty one.
+    white space is left are dropped. A NULL text becomes an empty one. Rows without an id have no
+    place in the order, so they are returned as they are.
     """
     columns = ["names", "owners", "counts", "pieces"]
-    return find_repeats(docs, _anchors, _entries, columns, _reply, _documents, docs.schema, carry=True)
+    cut = find_repeats(docs, _anchors, _entries, columns, _reply, _documents, docs.schema, carry=True)
+    return cut.union(docs.where("doc_id is null"))
 
 
 def documents_without_repeated_bytes(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -211,6 +211,17 @@ def test_classifiers_reach_their_held_out_labels(spark, sf01):
         assert np.mean([r.predicted == labels[r.doc_id][label] for r in rows]) > 0.93
 
 
+def test_no_document_is_lost_without_labels_or_id(spark, docs, texts):
+    for labels in ([], [(i, 0) for i, _ in texts]):
+        table = spark.createDataFrame(labels, "doc_id long, toxic int")
+        model = toxicity.fit_toxicity(docs, table)
+        assert toxicity.keep_clean(docs, model).count() == len(texts)
+        assert not any(r.predicted for r in toxicity.score_toxicity(docs, model).collect())
+    unnamed = spark.createDataFrame([(None, "a text " * 20), (1, "a text " * 20), (None, None)], docs.schema[:2])
+    kept = [tuple(r) for r in byte_passages.without_repeats(unnamed).collect()]
+    assert sorted(kept, key=str) == sorted([(None, "a text " * 20), (1, "a text " * 20), (None, None)], key=str)
+
+
 def test_swapping_groups_hardly_changes_a_score():
     terms = ["women", "men", "bad"]
     rows = [([0, 2], 1)] * 20 + [([1], 0)] * 20 + [([], 0)] * 5

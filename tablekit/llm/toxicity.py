@@ -32,15 +32,38 @@ _WORD = re.compile(r"[^\W_]+")
 STEMS = (4, 5, 6)
 
 
-def terms_of(text: str) -> set[str]:
-    """The lower-case words of a text, and the beginnings of the longer ones, marked by a dash."""
-    words = set(_WORD.findall(text.lower()))
+def words_of(text: str) -> set[str]:
+    return set(_WORD.findall(text.lower()))
+
+
+def with_stems(words: set[str]) -> set[str]:
+    """The words, and the beginnings of the longer ones, marked by a dash."""
     terms = set(words)
     for length in STEMS:
         terms.update([word[:length] + "-" for word in words if len(word) > length])
     return terms
 
 
+def terms_of(text: str) -> set[str]:
+    """The lower-case words of a text with their stems."""
+    return with_stems(words_of(text))
+
+
+def swaps_of(words: set[str], number: dict[str, int]) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:
+    """The counterfactuals of a text: which numbered terms it loses and gains with another group named.
+
+    A stem that another word of the text has too is neither lost nor gained.
+    """
+    for term in sorted(words.intersection(IDENTITY_TERMS)):
+        rest, own = with_stems(words - {term}), with_stems({term})
+        for other in IDENTITY_TERMS:
+            new = with_stems({other})
+            lost = tuple(sorted(number[t] for t in own - new - rest if t in number))
+            gained = tuple(sorted(number[t] for t in new - own - rest if t in number))
+            if lost or gained:
+                yield lost, gained
+
+
 class ToxicityModel:
     """Weights of terms and a constant; a text's score is the logistic of their sum."""
 
@@ -65,20 +88,25 @@ class ToxicityModel:
 
 
 def fit_weights(
-    rows: list[tuple[list[int], int]], terms: list[str], swap_penalty: float = 10.0, decay: float = 2e-3, steps: int = 400
+    rows: list[tuple[list[int], int]], terms: list[str], swap_penalty: float = 10.0, decay: float = 2e-3, steps: int = 400,
+    swaps: Counter | None = None,
 ) -> tuple[np.ndarray, float]:
     """Logistic weights of ``terms`` from rows of term numbers and labels.
 
     The loss adds ``decay`` times the squared weights, and ``swap_penalty`` times the mean squared
-    change of the score when an identity term is swapped for the next one on the list.
+    change of the whole score, before the logistic, when an identity term is swapped for another.
+    ``swaps`` counts the texts by what :func:`swaps_of` gives; by default it is taken from the rows'
+    own terms.
     """
     size, labels = len(terms), np.array([label for _, label in rows], dtype=float)
     row = np.repeat(np.arange(len(rows)), [len(found) for found, _ in rows])
     column = np.array([t for found, _ in rows for t in found], dtype=np.int64)
     number = {term: i for i, term in enumerate(terms)}
-    named = [number[t] for t in IDENTITY_TERMS if t in number]
-    swap = dict(zip(named, named[1:] + named[:1]))
-    swapped = np.array([(t, swap[t]) for found, _ in rows for t in found if t in swap], dtype=np.int64).reshape(-1, 2)
+    if swaps is None:
+        swaps = Counter(swap for found, _ in rows for swap in swaps_of({terms[t] for t in found}, number))
+    sides = [(k, t, sign) for k, swap in enumerate(swaps) for sign, own in zip((1, -1), swap) for t in own]
+    swap, term, sign = np.array(sides, dtype=np.int64).reshape(-1, 3).T
+    often = np.array(list(swaps.values()), dtype=float) / max(swaps.total(), 1)
     # Toxic and clean texts weigh the same in total, so a rare class is not ignored.
     share = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 0.5 / max((1 - labels).sum(), 1))
     weights, moment, speed = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
@@ -87,9 +115,9 @@ def fit_weights(
         error = share * (1 / (1 + np.exp(-np.clip(values, -30, 30))) - labels)
         slope = np.append(np.bincount(column, error[row], minlength=size), error.sum())
         slope[:-1] += decay * weights[:-1]
-        if len(swapped):
-            change = 2 * swap_penalty / len(swapped) * (weights[swapped[:, 0]] - weights[swapped[:, 1]])
-            slope[:-1] += np.bincount(swapped[:, 0], change, size) - np.bincount(swapped[:, 1], change, size)
+        if len(often):
+            change = 2 * swap_penalty * often * np.bincount(swap, sign * weights[term], minlength=len(often))
+            slope[:-1] += np.bincount(term, sign * change[swap], minlength=size)
         moment, speed = 0.9 * moment + 0.1 * slope, 0.99 * speed + 0.01 * slope**2
         weights -= 0.05 * (moment / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-8)
     return weights[:-1], float(weights[-1])
@@ -130,11 +158,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, seen_
     number = {term: i for i, term in enumerate(terms)}
 
     def find(rows: dict[str, list]) -> dict[str, list]:
-        found = [sorted(number[t] for t in terms_of(text or "") & number.keys()) for text in rows["text"]]
-        return {"terms": found, "toxic": rows["toxic"]}
-
-    rows = [(r["terms"], r["toxic"]) for r in map_batches(texts, "terms array<int>, toxic int", find).collect()]
-    weights, constant = fit_weights(rows, terms)
+        words = [words_of(text or "") for text in rows["text"]]
+        found = [sorted(number[t] for t in with_stems(own) & number.keys()) for own in words]
+        swaps = Counter(swap for own in words for swap in swaps_of(own, number))
+        return {
+            "terms": found + [lost for lost, _ in swaps],
+            "gained": [None] * len(found) + [gained for _, gained in swaps],
+            "toxic": rows["toxic"] + [None] * len(swaps),
+            "texts": [1] * len(found) + list(swaps.values()),
+        }
+
+    # One row for each text, and one for each kind of swap in a batch.
+    rows, swaps = [], Counter()
+    for r in map_batches(texts, "terms array<int>, gained array<int>, toxic int, texts long", find).collect():
+        if r["gained"] is None:
+            rows.append((r["terms"], r["toxic"]))
+        else:
+            swaps[tuple(r["terms"]), tuple(r["gained"])] += r["texts"]
+    weights, constant = fit_weights(rows, terms, swaps=swaps)
     return ToxicityModel(dict(zip(terms, weights.tolist())), constant)
 
 

@@ -230,6 +230,21 @@ def test_swapping_groups_hardly_changes_a_score():
     assert abs(held[0] - held[1]) < 0.2 * abs(free[0] - free[1])
 
 
+def test_naming_a_group_does_not_make_a_text_toxic(spark):
+    rng = random.Random(4)
+    plain = ["bread", "garden", "river", "music", "winter", "letter", "window", "market"]
+    # Made-up texts: toxic ones name one group far more often, and most have a telling word.
+    texts = []
+    for i in range(400):
+        own = rng.sample(plain, 4) + ["muslim"] * (rng.random() < (0.6 if i % 2 else 0.05))
+        texts.append((i, " ".join(own + ["vile"] * (i % 2 and rng.random() < 0.7)), i % 2))
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    scores = [model.score(f"music in the {group} garden") for group in ("muslim", "catholic", "old")]
+    assert max(scores) < 0.5 and max(scores) - min(scores) < 0.05
+    assert model.score("vile music") > 0.5
+
+
 def test_components_of_chains_and_loops(spark):
     edges = [(i + 1, i) for i in range(30)] + [(50, 40), (40, 60), (60, 50), (70, 70)]
     found = connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()

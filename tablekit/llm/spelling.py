@@ -26,8 +26,11 @@ def words_in(docs: DataFrame) -> DataFrame:
 
     A word is a longest run of Latin letters. A NULL text has none.
     """
-    words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(f"({WORD_PATTERN})"), F.lit(1))
-    return docs.select("doc_id", F.explode(words).alias("word"))
+    words = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0))).alias("word"))
+    # Without accented letters the built-in lower case is the same, and faster.
+    plain = F.octet_length("word") == F.length("word")
+    lowered = F.when(plain, F.lower("word")).otherwise(F.translate("word", UPPER, LOWER))
+    return words.select("doc_id", lowered.alias("word"))
 
 
 def _quarters(length: Column) -> list[Column]:
@@ -100,8 +103,9 @@ def spelling_variants(words: DataFrame, shortest: int = 5, least: int = 3, times
     """
     if times < 2:
         raise ValueError("a form must be at least twice as frequent, so that forms lead to an end")
-    counted = words.where(F.length("word") >= shortest).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    counted = staged(counted, "spelling-words")
+    # Short words are few; leaving them out before counting would compute every word twice.
+    counted = staged(words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least), "spelling-words")
+    counted = counted.where(F.length("word") >= shortest)
     every = near_words(counted).unionByName(counted, allowMissingColumns=True)
     near = F.struct((-F.col("near_n")).alias("rank"), F.col("near").alias("word"))
     best = every.groupBy("word", "n").agg(F.count("near").alias("n_near"), F.min(F.when(F.col("near").isNotNull(), near)).alias("best"))

@@ -1,4 +1,4 @@
-"""Column expressions built from Spark built-ins, so they stay inside whole-stage codegen."""
+"""Column expressions, built from Spark built-ins where Spark has them, so they stay inside whole-stage codegen."""
 
 from tablekit.functions.arithmetic import (
     absolute,
@@ -9,7 +9,8 @@ from tablekit.functions.arithmetic import (
     is_even,
     nonnegative_mod,
 )
-from tablekit.functions.clock import query_start_time, uniform_random
+from tablekit.functions.clock import half_hour, query_start_time, uniform_random
+from tablekit.functions.normal import folded
 from tablekit.functions.text import prefixed, to_text
 
 __all__ = [
@@ -18,6 +19,8 @@ __all__ = [
     "checked_multiply",
     "checked_subtract",
     "checked_sum",
+    "folded",
+    "half_hour",
     "is_even",
     "nonnegative_mod",
     "prefixed",

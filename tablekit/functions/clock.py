@@ -18,3 +18,12 @@ def uniform_random(seed: int | None = None) -> Column:
     between runs.
     """
     return F.rand(seed) if seed is not None else F.rand()
+
+
+def half_hour(time: str) -> Column:
+    """A number for the half hour that ``time`` lies in, rising by one from each to the next.
+
+    It follows the written time: zone-less timestamps are not moved to the session's time zone.
+    """
+    day = F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return day * 48 + F.hour(time) * 2 + F.floor(F.minute(time) / 30)

@@ -85,6 +85,23 @@ def with_exact_terms(df: DataFrame, value: str, prefix: str = "__") -> DataFrame
     ).drop(a, e0, e, m, f"{prefix}neg")
 
 
+def with_order(df: DataFrame, value: str, order: str) -> DataFrame:
+    """``df`` plus a BIGINT column ``order`` that sorts exactly like the DOUBLE column ``value``.
+
+    It is the number made of the value's own bits, negative for negative values, so equal values
+    have equal numbers and nothing is rounded. NULL and NaN give NULL.
+    """
+    terms = with_exact_terms(df, value, "__order_")
+    k, low, middle, high = (F.col(f"__order_{name}") for name in ("k", "l0", "l1", "l2"))
+    sign = F.signum(F.col(value)).cast("bigint")
+    mantissa = low + middle * (1 << LIMB_BITS) + high * (1 << 2 * LIMB_BITS)
+    finite = mantissa + sign * (1074 - k) * (1 << 52)
+    infinite = F.when(F.abs(F.col(value)) == float("inf"), sign * (2047 << 52))
+    return terms.withColumn(order, F.when(k.isNotNull(), finite).otherwise(infinite)).drop(
+        *(f"__order_{name}" for name in ("k", "l0", "l1", "l2"))
+    )
+
+
 _COMBINED = StructType([StructField("total", DoubleType()), StructField("mean", DoubleType())])
 
 

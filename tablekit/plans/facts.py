@@ -12,15 +12,20 @@ the Parquet scan and prune partitions of a date-partitioned copy.
 
 from __future__ import annotations
 
-import unicodedata
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablekit.functions import absolute, to_text, uniform_random
-from tablekit.operators import at_least_day, at_most, bernoulli_sample, select_columns, summarise_values
+from tablekit.functions import absolute, folded, to_text, uniform_random
+from tablekit.operators import (
+    at_least_day,
+    at_most,
+    bernoulli_sample,
+    finish_value_partials,
+    select_columns,
+    summarise_values,
+    value_partials,
+    values_at_shares,
+)
 from tablekit.sources import warehouse_table
 
 # First business day the standard reports cover.
@@ -68,6 +73,90 @@ def code_report_since_cutoff(spark: SparkSession, warehouse: str) -> DataFrame:
     return code_report(facts(spark, warehouse))
 
 
+# --- change from month to month ----------------------------------------------------------------
+
+
+def monthly_change(daily_facts: DataFrame) -> DataFrame:
+    """Per code and calendar month: ``total`` rows, the exact ``amount``, and its ``change``.
+
+    ``previous_amount`` is that of the calendar month directly before. It is NULL if the code has no
+    row in that month, even if it has earlier ones. Rows without a date are left out. The window
+    runs over one row per code and month, so a frequent code is as small as any other.
+    """
+    dated = daily_facts.where(F.col("date").isNotNull())
+    months = dated.select("colonne1", F.trunc("date", "month").alias("month"), "colonne2")
+    summary = summarise_values(months, ["colonne1", "month"], "colonne2")
+    in_order = Window.partitionBy("colonne1").orderBy("month")
+    follows = F.lag("month").over(in_order) == F.add_months("month", -1)
+    report = summary.select(
+        "colonne1",
+        "month",
+        F.col("n_rows").alias("total"),
+        F.col("sum_value").alias("amount"),
+        F.when(follows, F.lag("sum_value").over(in_order)).alias("previous_amount"),
+    )
+    return report.withColumn("change", F.col("amount") - F.col("previous_amount"))
+
+
+MONTHLY_CHANGE_SQL = """
+WITH months AS (
+    SELECT colonne1, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS total, sum(colonne2) AS amount
+    FROM daily_facts WHERE date IS NOT NULL GROUP BY ALL
+)
+SELECT m.*, p.amount AS previous_amount, m.amount - p.amount AS change
+FROM months m LEFT JOIN months p
+  ON m.colonne1 IS NOT DISTINCT FROM p.colonne1 AND p.month = m.month - INTERVAL 1 MONTH
+"""
+
+
+def codes_monthly_change(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Amounts per code and month, with the change from the month before."""
+    return monthly_change(facts(spark, warehouse))
+
+
+# --- amounts far outside a code's usual range ---------------------------------------------------
+
+# How many times the distance between the quartiles an amount may lie outside them.
+OUTLIER_REACH = 3
+
+
+def outliers(daily_facts: DataFrame, reach: float = OUTLIER_REACH) -> DataFrame:
+    """The rows whose ``colonne2`` lies more than ``reach`` quartile distances outside the quartiles
+    of their code, with the two limits.
+
+    An amount at a limit is usual, and NULL and NaN are no amounts. Repeated rows stay repeated.
+    """
+    quartiles = values_at_shares(daily_facts, ["colonne1"], "colonne2", {"q1": (1, 4), "q3": (3, 4)})
+    spread = F.lit(float(reach)) * (F.col("q3") - F.col("q1"))
+    limits = quartiles.select(
+        F.col("colonne1").alias("code"), (F.col("q1") - spread).alias("lower_limit"), (F.col("q3") + spread).alias("upper_limit")
+    )
+    amount = F.col("colonne2")
+    # NaN sorts above every number, and a range without end has NaN limits.
+    outside = ((amount < F.col("lower_limit")) & ~F.isnan("lower_limit")) | ((amount > F.col("upper_limit")) & ~F.isnan(amount))
+    rows = daily_facts.select("row_id", "date", "colonne1", "colonne2")
+    found = rows.join(limits, rows["colonne1"].eqNullSafe(F.col("code")) & outside)
+    return found.select("row_id", "date", "colonne1", "colonne2", "lower_limit", "upper_limit")
+
+
+OUTLIERS_SQL = """
+WITH quartiles AS (
+    SELECT colonne1, quantile_disc(colonne2, 0.25) AS q1, quantile_disc(colonne2, 0.75) AS q3
+    FROM daily_facts WHERE NOT isnan(colonne2) GROUP BY colonne1
+), limits AS (
+    SELECT colonne1 AS code, q1 - 3 * (q3 - q1) AS lower_limit, q3 + 3 * (q3 - q1) AS upper_limit FROM quartiles
+)
+SELECT row_id, date, colonne1, colonne2, lower_limit, upper_limit
+FROM daily_facts JOIN limits ON colonne1 IS NOT DISTINCT FROM code
+WHERE NOT isnan(colonne2) AND (colonne2 < lower_limit OR colonne2 > upper_limit)
+"""
+
+
+def amount_outliers(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Fact rows that distort their code's mean."""
+    return outliers(facts(spark, warehouse))
+
+
 # --- per-date report since a cutoff ------------------------------------------------------------
 
 
@@ -275,20 +364,14 @@ def latest_deliveries(spark: SparkSession, warehouse: str) -> DataFrame:
 LATEST_DELIVERIES_SQL = "SELECT DISTINCT ON (row_id) * FROM daily_facts"
 
 
-def normalised_code(code: str | None) -> str | None:
-    """A code without outer white space, in one letter case and one Unicode form."""
-    if code is None:
-        return None
-    return unicodedata.normalize("NFC", unicodedata.normalize("NFD", code.strip()).casefold())
-
-
 def normalised_code_report(spark: SparkSession, warehouse: str, cutoff: str = REPORT_CUTOFF) -> DataFrame:
-    """The per-code report since ``cutoff`` with all spellings of a code counted as one."""
-
-    def fold(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for codes in batches:
-            yield codes.map({code: normalised_code(code) for code in codes.dropna().unique()}).astype(object)
+    """The per-code report since ``cutoff`` with all spellings of a code counted as one.
 
-    folded = F.pandas_udf(fold, "string")
-    kept = at_least_day(facts(spark, warehouse), "date", cutoff).select("date", "colonne1", "colonne2")
-    return code_report(kept.withColumn("colonne1", folded("colonne1")), cutoff=cutoff)
+    Rows are added up by stored spelling first, so only the distinct spellings are folded.
+    """
+    kept = at_least_day(facts(spark, warehouse), "date", cutoff)
+    stored = value_partials(kept, ["colonne1"], "colonne2")
+    summary = finish_value_partials(stored.withColumn("colonne1", folded("colonne1")), ["colonne1"])
+    return summary.select(
+        "colonne1", F.col("n_rows").alias("total"), F.col("mean_value").alias("moyenne")
+    ).orderBy(F.col("total").desc())

@@ -12,7 +12,7 @@ tables of at most one row per user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions import (
@@ -340,3 +340,55 @@ WHERE t.total_score IS NOT NULL ORDER BY t.total_score DESC, u.id LIMIT 10
 
 def top_users_by_total_score(spark: SparkSession, warehouse: str) -> DataFrame:
     return top_users(users(spark, warehouse), scores(spark, warehouse))
+
+
+# --- activity of users by the month they joined -----------------------------------------------------
+
+
+def _month_number(time: str) -> Column:
+    return (F.year(time) * 12 + F.month(time) - 1).cast("bigint")
+
+
+def cohort_activity(user_rows: DataFrame, score_rows: DataFrame) -> DataFrame:
+    """``cohort_month, months_after, cohort_users, active_users, share``: of the users who joined in
+    a month, how many have a score event in that month and in each later one.
+
+    The months in which a user has events become bits of a number, so a user with very many events
+    is one row per 64 months before anything is joined, and each active month counts once.
+    """
+    # Bit and number of a month, counted from year 0.
+    months = score_rows.where("user_id is not null").select("user_id", _month_number("scored_at").alias("month"))
+    bits = F.expr("bit_or(shiftleft(1L, cast(month % 64 as int)))")
+    active = months.groupBy("user_id", F.expr("month div 64").alias("block")).agg(bits.alias("bits"))
+    joined = user_rows.where("created_at is not null").select("id", _month_number("created_at").alias("joined"))
+    sizes = joined.groupBy("joined").agg(F.count(F.lit(1)).alias("cohort_users"))
+    # Users of one cohort with the same months are added up before the months are listed.
+    alike = joined.join(active, joined["id"] == active["user_id"]).groupBy("joined", "block", "bits")
+    listed = alike.agg(F.count(F.lit(1)).alias("users")).select(
+        "joined", "users", F.expr("explode(filter(sequence(0, 63), i -> getbit(bits, i) = 1))").alias("bit"), "block"
+    )
+    later = listed.select("joined", (F.col("block") * 64 + F.col("bit") - F.col("joined")).alias("after"), "users")
+    counted = later.where("after >= 0").groupBy("joined", "after").agg(F.sum("users").alias("active_users"))
+    return counted.join(sizes, "joined").select(
+        F.expr("make_date(cast(joined div 12 as int), cast(joined % 12 + 1 as int), 1)").alias("cohort_month"),
+        F.col("after").cast("int").alias("months_after"),
+        "cohort_users",
+        "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("share"),
+    )
+
+
+COHORT_ACTIVITY_SQL = """
+WITH joined AS (SELECT id, date_trunc('month', created_at) AS cohort FROM users WHERE created_at IS NOT NULL),
+sizes AS (SELECT cohort, count(*) AS cohort_users FROM joined GROUP BY cohort),
+active AS (SELECT DISTINCT user_id, date_trunc('month', scored_at) AS month FROM scores)
+SELECT CAST(cohort AS DATE) AS cohort_month, date_diff('month', cohort, month) AS months_after,
+       any_value(cohort_users) AS cohort_users, count(*) AS active_users, count(*) / any_value(cohort_users) AS share
+FROM joined JOIN active ON id = user_id JOIN sizes USING (cohort)
+WHERE month >= cohort GROUP BY cohort, month
+"""
+
+
+def user_cohort_activity(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Activity of all users by the month they joined."""
+    return cohort_activity(users(spark, warehouse), scores(spark, warehouse))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablekit.catalog import register_view, sql_query
 from tablekit.plans.facts import facts
 from tablekit.plans.scores import scores
-from tablekit.sources import read_parquet_as_view, table_path
+from tablekit.sources import read_parquet_as_view, table_names, table_path, warehouse_table
 
 FACTS_VIEW = "facts_view"
 SCORES_VIEW = "scores_view"
@@ -75,22 +75,21 @@ SELECT colonne1, count(*) AS n_rows, count(DISTINCT date) AS n_dates
 FROM daily_facts GROUP BY colonne1 ORDER BY n_rows DESC, colonne1
 """
 
-WAREHOUSE_TABLES = ("daily_facts", "users", "scores", "csv_lines")
-
 
 def any_sql_over_warehouse(spark: SparkSession, warehouse: str, text: str = CODES_BY_ROWS_SQL) -> DataFrame:
-    """Run any SQL ``text``, unchanged, with the warehouse tables under their plain names.
+    """Run any SQL ``text``, unchanged, with every table of the warehouse folder under its plain name.
 
-    The names are temporary views for the time of the call. A view of the same name that the
-    session already has is left alone and used instead.
+    The tables that the text names are temporary views for the time of the call. A view of the same
+    name that the session already has is left alone and used instead.
     """
+    taken = {table.name.lower() for table in spark.catalog.listTables() if table.isTemporary}
+    words = set(re.findall(r"\w+", text.lower()))
     own = []
-    for name in WAREHOUSE_TABLES:
-        taken = any(t.isTemporary and t.name == name for t in spark.catalog.listTables(pattern=name))
-        if re.search(rf"\b{name}\b", text, re.IGNORECASE) and not taken:
-            spark.read.parquet(table_path(warehouse, name)).createTempView(name)
-            own.append(name)
     try:
+        for name in table_names(spark, warehouse):
+            if name.lower() not in taken and words.issuperset(re.findall(r"\w+", name.lower())):
+                warehouse_table(spark, warehouse, name).createTempView(f"`{name}`")
+                own.append(name)
         return spark.sql(text)
     finally:
         for name in own:

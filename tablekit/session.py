@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -68,3 +68,44 @@ def application_folder(spark: SparkSession, purpose: str) -> str:
     """A path that is stable for the life of the Spark application and unique to it."""
     app = spark.sparkContext.applicationId
     return f"{shared_root(spark)}/tablekit/{purpose}-{app}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and read it back.
+
+    The values are fixed from then on, also those that depend on how rows were dealt out, and a
+    later read needs no executor that took part in the write.
+    """
+    path = new_folder(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path.
+
+    Used only for listings and existence checks: metadata, never file contents.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def finished_runs(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of one finished run for each sub-folder of ``folder`` that has any.
+
+    Work that may be repeated after a failure writes each attempt to ``<name>/run=<token>``. An
+    attempt counts once Spark has committed it, and of several the last by name counts.
+    """
+    fs, root = file_system(spark, folder)
+    found: dict[str, str] = {}
+    for step in fs.listStatus(root) if fs.exists(root) else ():
+        for run in fs.listStatus(step.getPath()) if step.isDirectory() else ():
+            path = run.getPath().toString()
+            if fs.exists(file_system(spark, f"{path}/_SUCCESS")[1]):
+                found[step.getPath().getName()] = max(path, found.get(step.getPath().getName(), ""))
+    return found
+
+
+def new_run(folder: str, name: str) -> str:
+    """A path for one attempt at the step ``name`` of ``folder``, as :func:`finished_runs` finds it."""
+    return f"{folder.rstrip('/')}/{name}/run={uuid.uuid4().hex[:12]}"

@@ -3,7 +3,7 @@
 from tablekit.sources.files import read_csv_as_view, read_parquet_as_view
 from tablekit.sources.lines import read_export_lines
 from tablekit.sources.sequence import sequence, sequence_like
-from tablekit.sources.warehouse import table_path, warehouse_table
+from tablekit.sources.warehouse import table_names, table_path, warehouse_table
 
 __all__ = [
     "read_csv_as_view",
@@ -11,6 +11,7 @@ __all__ = [
     "read_parquet_as_view",
     "sequence",
     "sequence_like",
+    "table_names",
     "table_path",
     "warehouse_table",
 ]

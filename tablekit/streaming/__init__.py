@@ -7,13 +7,16 @@ that has arrived and stop, which is how a scheduled job catches up; a ``processi
 trigger keeps the query running instead.
 """
 
-from tablekit.streaming.csv_ingest import stream_export_ingest
+from tablekit.streaming.csv_ingest import start_export_ingest, stream_export_ingest
 from tablekit.streaming.enrich import stream_scores_with_names
 from tablekit.streaming.extract import stream_extract_since
 from tablekit.streaming.report import latest_report, stream_code_report, stream_date_report, stream_report
+from tablekit.streaming.sessions import start_user_sessions
 
 __all__ = [
     "latest_report",
+    "start_export_ingest",
+    "start_user_sessions",
     "stream_code_report",
     "stream_date_report",
     "stream_export_ingest",

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablekit.session import file_system
+
 
 @dataclass(frozen=True)
 class StreamSource:
@@ -26,15 +28,6 @@ class StreamSource:
 BATCH_BYTES = 64 << 30
 
 
-def file_system(spark: SparkSession, path: str):
-    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path.
-
-    Used only for listings and existence checks: metadata, never file contents.
-    """
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 def table_stream_source(spark: SparkSession, path: str) -> StreamSource:
     """Watch a Parquet dataset: its folder, or, for a single file, its parent folder limited
     to that file name."""

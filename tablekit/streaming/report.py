@@ -10,50 +10,31 @@ again under a new token, and nothing is overwritten.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators import at_least_day, finish_value_partials, value_partials
 from tablekit.plans.facts import REPORT_CUTOFF
-from tablekit.session import new_folder
+from tablekit.session import finished_runs, new_folder, new_run
 from tablekit.sources import table_path
-from tablekit.streaming.common import StreamSource, file_system, read_parquet_stream, run, start, table_stream_source
+from tablekit.streaming.common import StreamSource, read_parquet_stream, run, start, table_stream_source
+
 
 def _finish(partials: DataFrame, key: str) -> DataFrame:
     summary = finish_value_partials(partials, [key])
     return summary.select(key, F.col("n_rows").alias("total"), F.col("mean_value").alias("moyenne"))
 
 
-def _committed_versions(spark: SparkSession, reports: str) -> list[tuple[int, str]]:
-    """``(epoch, path)`` of every published report folder that finished its commit."""
-    fs, root = file_system(spark, reports)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for epoch_dir in fs.listStatus(root):
-        name = epoch_dir.getPath().getName()
-        if not (epoch_dir.isDirectory() and name.startswith("epoch=")):
-            continue
-        for run_dir in fs.listStatus(epoch_dir.getPath()):
-            run_path = run_dir.getPath().toString()
-            if fs.exists(file_system(spark, f"{run_path}/_SUCCESS")[1]):
-                versions.append((int(name[len("epoch="):]), run_path))
-    return versions
-
-
 def latest_report(spark: SparkSession, reports: str) -> DataFrame:
     """The most recently published report under folder ``reports``.
 
     Only folder names are listed to find the newest committed version, and only that
     version is read. A run that publishes reads its own last version without listing.
     """
-    versions = _committed_versions(spark, reports)
+    versions = {int(name.removeprefix("epoch=")): path for name, path in finished_runs(spark, reports).items()}
     if not versions:
         raise FileNotFoundError(f"no report has been published under {reports}")
-    _, path = max(versions)
-    return spark.read.parquet(path)
+    return spark.read.parquet(versions[max(versions)])
 
 
 def stream_report(
@@ -73,11 +54,10 @@ def stream_report(
     """
     rows = at_least_day(read_parquet_stream(spark, source, max_files_per_trigger), "date", cutoff)
     partials = value_partials(rows.select(key, "colonne2"), [key], "colonne2")
-    token = "r" + uuid.uuid4().hex[:12]
     published: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{reports}/epoch={batch_id}/run={token}"
+        folder = new_run(reports, f"epoch={batch_id}")
         # The state table is small (keys x value scales). Partitioning it by key over the
         # cluster's cores lets the finishing aggregation reuse that partitioning instead of
         # shuffling again into spark.sql.shuffle.partitions pieces.

@@ -10,8 +10,6 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("daily_facts", "users", "scores", "csv_lines")
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -66,10 +64,10 @@ def spark() -> SparkSession:
 def duck(sql: str, folder: str) -> list[tuple]:
     """Run ``sql`` in DuckDB over views named after the tables of ``folder``."""
     con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(folder):
+        name, _, kind = file.partition(".")
+        if kind == "parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, file)}')")
     return con.execute(sql).fetchall()
 
 

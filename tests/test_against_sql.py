@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tablekit.plans import exports, facts, scores, sequences, views, warehouse_catalog
-from tablekit.streaming import enrich, extract, report
+from tablekit.plans import events, exports, facts, orders, scores, sequences, views, warehouse_catalog
+from tablekit.streaming import enrich, extract, report, sessions
 from tests.conftest import assert_same_multiset, duck
 
 CASES = [
@@ -46,11 +46,17 @@ CASES = [
     (exports.code_report_to_csv, facts.CODE_REPORT_SQL),
     (warehouse_catalog.users_by_qualified_and_bare_name, scores.ALL_USERS_SQL),
     (warehouse_catalog.partitioned_facts, facts.ALL_FACTS_SQL),
+    (facts.amount_outliers, facts.OUTLIERS_SQL),
+    (facts.codes_monthly_change, facts.MONTHLY_CHANGE_SQL),
+    (scores.user_cohort_activity, scores.COHORT_ACTIVITY_SQL),
+    (events.events_before_errors, events.BEFORE_ERRORS_SQL),
+    (orders.parts_bought_together, orders.PARTS_TOGETHER_SQL),
     (facts.latest_deliveries, facts.LATEST_DELIVERIES_SQL),
     (extract.streaming_daily_extract, facts.EXTRACT_SINCE_SQL),
     (report.streaming_code_report, facts.CODE_REPORT_SQL),
     (report.streaming_date_report, facts.DATE_REPORT_SQL),
     (enrich.streaming_scores_enrich, scores.SCORES_WITH_NAMES_SQL),
+    (sessions.streaming_user_sessions, sessions.USER_SESSIONS_SQL),
     (facts.late_arrivals_per_date, facts.LATE_ARRIVALS_SQL),
     (scores.top_users_by_total_score, scores.TOP_USERS_SQL),
     (views.any_sql_over_warehouse, views.CODES_BY_ROWS_SQL),

@@ -36,6 +36,7 @@ def test_create_table_as_select_refuses_an_existing_table(spark, sf001):
     with pytest.raises(Exception, match="(?i)already exists"):
         create_table_as_select(spark, "warehouse_db.daily_counts", "SELECT 1 AS total")
     assert "daily_counts" in {r.tableName for r in list_tables(spark, "warehouse_db").collect()}
+    spark.sql("DROP TABLE warehouse_db.daily_counts")
 
 
 def test_bare_and_qualified_names_read_the_same_rows(spark, sf001):

@@ -12,8 +12,15 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from tablekit.plans.csv_ingest import ingest_export_folder, quarantine_of_export_folder, quarantined_lines
-from tablekit.session import new_folder
+from tablekit.plans.csv_ingest import (
+    ingest_export_folder,
+    ingest_once,
+    quarantine_of_export_folder,
+    quarantined_lines,
+    rejected_lines,
+    valid_records,
+)
+from tablekit.session import finished_runs, new_folder
 from tablekit.sources import read_csv_as_view, read_export_lines
 from tests.conftest import assert_same_multiset
 
@@ -153,9 +160,9 @@ def test_line_numbers_hold_when_files_are_split_into_blocks(spark, exports):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     spark.conf.set("spark.sql.files.openCostInBytes", "1024")
     try:
-        # A limit of 0 bytes takes the block-numbered path, as a folder with a large file does.
-        lines = read_export_lines(spark, folder, whole_file_limit=0)
-        assert lines.rdd.getNumPartitions() > len(files)
+        # Blocks of 4 KB stand for those of a file with millions of lines.
+        assert spark.read.text(folder).rdd.getNumPartitions() > len(files)
+        lines = read_export_lines(spark, folder)
         assert_same_multiset(lines.collect(), expected)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -184,3 +191,32 @@ def test_csv_view_with_a_given_schema_reads_without_inference(spark, exports):
     inferred = read_csv_as_view(spark, folder, "exports_view_inferred")
     assert df.schema == inferred.schema
     assert_same_multiset(df.collect(), inferred.collect())
+
+
+def test_a_byte_order_mark_and_a_last_line_feed_add_nothing(spark, tmp_path):
+    (tmp_path / "a [1]{x}.csv").write_bytes("\ufeffdate,colonne1,colonne2,colonne3\r\n\n2024-01-01,R1,1,\n".encode())
+    (tmp_path / "empty.csv").write_bytes(b"")
+    rows = [(r.line_no, r.line) for r in read_export_lines(spark, str(tmp_path)).orderBy("line_no").collect()]
+    assert rows == [(1, "date,colonne1,colonne2,colonne3\r"), (2, ""), (3, "2024-01-01,R1,1,")]
+
+
+def test_a_rerun_over_the_same_files_gives_the_same_folder(spark, exports, tmp_path):
+    folder, files = exports
+    valid, _ = expected_outcome(files)
+    loads = str(tmp_path / "loads")
+    first = ingest_once(spark, folder, loads)
+    written = finished_runs(spark, loads)
+    again = ingest_once(spark, folder, loads)
+    assert len(written) == 1 and finished_runs(spark, loads) == written
+    assert first.inputFiles() == again.inputFiles()
+    assert_same_multiset(again.collect(), valid)
+    with open(os.path.join(folder, "export_new.csv"), "w", encoding="utf-8") as out:
+        out.write("date,colonne1,colonne2,colonne3\n2024-01-01,R1,1,made up\n")
+    assert ingest_once(spark, folder, loads).count() == len(valid) + 1
+    assert len(finished_runs(spark, loads)) == 2
+
+
+def test_filters_on_the_outcome_split_each_line_once(spark):
+    lines = spark.createDataFrame([("a.csv", 2, "2024-01-01,R1,x,")], "file_name string, line_no bigint, line string")
+    for rows in (valid_records(lines), rejected_lines(lines)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1

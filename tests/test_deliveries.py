@@ -31,6 +31,20 @@ def test_any_sql_text_runs_unchanged(spark, sf001):
     assert not [t for t in spark.catalog.listTables() if t.isTemporary and t.name == "users"]
 
 
+def test_sql_finds_every_table_of_the_folder(spark, odd):
+    found = views.any_sql_over_warehouse(spark, odd, "SELECT count(*) AS n FROM documents JOIN `labels` USING (doc_id)")
+    assert found.first().n > 0
+    nested = "WITH late AS (SELECT * FROM Events WHERE event_type = 'error') SELECT count(*) AS n FROM late"
+    assert views.any_sql_over_warehouse(spark, odd, nested).first().n > 0
+
+
+def test_control_characters_are_part_of_a_code(spark, tmp_path):
+    rows = [(dt.date(2024, 5, 1), code, 1.0) for code in ("r1", "\x1fr1", "\u2003R1\x85", "\u00dfx", "SSX")]
+    spark.createDataFrame(rows, "date date, colonne1 string, colonne2 double").write.parquet(str(tmp_path / "daily_facts.parquet"))
+    found = {r.colonne1: r.total for r in facts.normalised_code_report(spark, str(tmp_path)).collect()}
+    assert found == {"r1": 2, "\x1fr1": 1, "ssx": 2}
+
+
 def test_spellings_of_a_code_count_as_one(spark, tmp_path, sf001):
     day = dt.date(2024, 5, 1)
     rows = [(day, code, 1.0) for code in ("R1", " r1", "e\u0301", "\u00c9 ", "", "  ", None)]

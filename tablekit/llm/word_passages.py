@@ -10,6 +10,7 @@ compared.
 
 from __future__ import annotations
 
+import hashlib
 from itertools import compress
 
 import numpy as np
@@ -25,6 +26,9 @@ WINDOW = 13
 #: Where in a window an anchor may lie: the four words before it and five from it on decide
 #: which symbol begins there, so all of them must be in the window.
 FIRST, LAST, NAMED = 4, 8, 5
+#: Bytes from which a word gets a hash of its own. Running sums give very long words of a regular
+#: build the same hash.
+LONG = 64
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _SPACE = np.zeros(256, np.bool_)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -39,7 +43,11 @@ def words(chunk: Chunk, values: np.ndarray = BYTE_VALUES) -> tuple[np.ndarray, n
     cut[chunk.ends] = True
     begins = np.flatnonzero(text[1:] & (~text[:-1] | cut))
     stops = np.flatnonzero(text[:-1] & (~text[1:] | cut))
-    return Rolling(values[chunk.data]).at(begins, stops - begins), np.searchsorted(begins, chunk.ends)
+    hashes = Rolling(values[chunk.data]).at(begins, stops - begins)
+    for at in np.flatnonzero(stops - begins > LONG).tolist():
+        word = values[chunk.data[begins[at] : stops[at]]].tobytes()
+        hashes[at] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    return hashes, np.searchsorted(begins, chunk.ends)
 
 
 def recompress(names: np.ndarray) -> np.ndarray:

@@ -35,7 +35,7 @@ CHUNK = 1 << 20
 #: Bytes of text for each of the parts that anchors are dealt into.
 PART = 8 << 20
 #: Low bits of a packed minimum that hold the position.
-PLACE = np.uint64((1 << 28) - 1)
+PLACE = np.uint64((1 << 34) - 1)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -123,15 +123,15 @@ def chunked(docs: DataFrame, carry: bool = False) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, parts, size, rows = TaskContext.get().partitionId() << 32, [], 0, 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 20):
-                part = batch.slice(at, 20)
-                parts.append(part)
-                size += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
-                rows += part.num_rows
-                if size >= CHUNK or rows >= 50_000:
-                    yield packed(number, parts)
-                    number, parts, size, rows = number + 1, [], 0, 0
-        if parts:
+            begin = 0
+            for at, length in enumerate(pc.binary_length(batch.column("text")).fill_null(0).to_pylist()):
+                if rows and (size + length > CHUNK or rows >= 50_000):
+                    yield packed(number, [*parts, batch.slice(begin, at - begin)])
+                    number, parts, size, rows, begin = number + 1, [], 0, 0, at
+                size += length
+                rows += 1
+            parts.append(batch.slice(begin))
+        if rows:
             yield packed(number, parts)
 
     known = docs.where("doc_id is not null")

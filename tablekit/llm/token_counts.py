@@ -23,6 +23,8 @@ from tablekit.sources import warehouse_table
 SPACE = "▁"
 #: Words whose results one worker process keeps.
 REMEMBERED = 1_200_000
+#: Characters of these words in total. A text without spaces is a single word.
+REMEMBERED_CHARACTERS = 40_000_000
 
 
 class PrefixCounter:
@@ -43,6 +45,7 @@ class PrefixCounter:
         self.longest = max(map(len, self.order))
         self.pairs: dict[str, dict[str, bool]] = {}
         self.totals: dict[str, int] = {}
+        self.characters = 0
         # The last word seen, with the last piece, its start and the token count of each prefix.
         self.word, self.last, self.begins, self.counts = "", [""], [0], [0]
 
@@ -115,10 +118,12 @@ class PrefixCounter:
         """The number of tokens of each whole text."""
         split = [self.split(text) for text in texts]
         totals = self.totals
-        if len(totals) > REMEMBERED:
+        if len(totals) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
             totals.clear()
+            self.characters = 0
         for word in sorted({word for words in split for word in words}.difference(totals)):
             totals[word] = self.word_counts(word)[-1]
+            self.characters += len(word)
         return [sum(map(totals.__getitem__, words)) for words in split]
 
     def prefixes(self, text: str) -> list[int]:

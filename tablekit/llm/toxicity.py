@@ -71,13 +71,12 @@ class ToxicityModel:
         self.constant = constant
         self.words = {t: w for t, w in weights.items() if not t.endswith("-")}
         self.stems = [(n, {t[:-1]: w for t, w in weights.items() if len(t) == n + 1 and t.endswith("-")}) for n in STEMS]
-
-    @property
-    def fitted(self) -> bool:
-        """Whether any term tells texts apart; if not, the scores say nothing."""
-        return bool(self.words or any(weights for _, weights in self.stems))
+        #: Whether any term tells texts apart; if not, no text counts as toxic.
+        self.fitted = bool(weights)
 
     def score(self, text: str) -> float:
+        if not self.fitted:
+            return 0.0
         words = set(_WORD.findall(text.lower()))
         total = self.constant + sum(self.words[w] for w in words & self.words.keys())
         for length, weights in self.stems:
@@ -129,7 +128,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, seen_
     The sample is taken by a hash of the ids. Terms are kept when at least ``seen_in`` toxic
     texts have them and they are over three times as frequent there as in clean ones, or when
     they name a group. Without labels of both kinds, or terms that tell them apart, the model is
-    not fitted and every score is one half.
+    not fitted and every score is 0.
     """
     known = labels.where("toxic is not null").select("doc_id", "toxic")
     chosen = None
@@ -182,12 +181,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, seen_
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id, score, predicted`` for every text: the chance that it is toxic, and 1 from ``threshold`` on.
 
-    A model that is not fitted predicts 0. Only the text is looked at; a NULL text is empty, and repeated rows are scored repeatedly.
+    A model that is not fitted gives 0 for both. Only the text is looked at; a NULL text is empty, and
+    repeated rows are scored repeatedly.
     """
 
     def work(rows: dict[str, list]) -> dict[str, list]:
         scores = [model.score(text or "") for text in rows["text"]]
-        return {"doc_id": rows["doc_id"], "score": scores, "predicted": [int(model.fitted and s >= threshold) for s in scores]}
+        return {"doc_id": rows["doc_id"], "score": scores, "predicted": [int(s >= threshold) for s in scores]}
 
     return map_batches(docs.select("doc_id", "text"), "doc_id long, score double, predicted int", work)
 

@@ -14,7 +14,11 @@ from tablekit.llm.common import staged, tokenizer_file
 from tablekit.sources import warehouse_table
 
 #: The column with each row's own number; ids may be missing, or repeated by a second delivery.
-ROW = "input_row"
+ROW = "__corpus_row__"
+#: Where the id stays while a row's number takes its place.
+GIVEN = "__corpus_id__"
+#: Bytes from which a benchmark item in a document is a leak; ordinary text holds shorter ones by chance.
+LEAK = 16
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -47,14 +51,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, warehouse: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document has; drop texts with nothing left."""
-    rows = docs.withColumnRenamed("doc_id", "given_id").withColumnRenamed(ROW, "doc_id")
-    cut = byte_passages.without_repeats(rows).withColumnRenamed("doc_id", ROW).withColumnRenamed("given_id", "doc_id")
+    rows = docs.withColumnRenamed("doc_id", GIVEN).withColumnRenamed(ROW, "doc_id")
+    cut = byte_passages.without_repeats(rows).withColumnRenamed("doc_id", ROW).withColumnRenamed(GIVEN, "doc_id")
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    found = decontamination.find_benchmark_passages(by_row(docs), warehouse_table(spark, warehouse, "benchmark"))
+    """Drop documents that hold an item of the benchmark of :data:`LEAK` bytes or more."""
+    found = decontamination.find_benchmark_passages(by_row(docs), warehouse_table(spark, warehouse, "benchmark"), LEAK)
     leaked = found.select(F.col("doc_id").alias(ROW)).distinct()
     return docs.join(leaked, ROW, "left_anti").select(docs.columns)
 

@@ -8,6 +8,7 @@ bands that reach the bound are kept, and only those are aligned, within the band
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,7 +55,7 @@ def original_places(text: bytes, places: np.ndarray) -> np.ndarray:
 
 def edit_budget(length: int) -> int:
     """Edits allowed for an item: a share of its length, for which the lemma always excludes text."""
-    return length * EDITS // 100
+    return length * EDITS // 100 if length >= 2 * Q else 0
 
 
 def edit_distance(item: bytes, text: bytes, budget: int, band: int = BAND, missing: int = 0) -> tuple[int, int] | None:
@@ -87,12 +88,44 @@ def edit_distance(item: bytes, text: bytes, budget: int, band: int = BAND, missi
     return int(cost[at]), min(len(item) + at, missing + len(text))
 
 
+def occurrences(
+    item: bytes, text: np.ndarray, begin: int, start: int, stop: int, budget: int, band: int
+) -> Iterator[tuple[int, int, int]]:
+    """All stretches between ``start`` and ``stop`` that are within ``budget`` edits of ``item``:
+    start, end and edits. Those that overlap count once. The text begins at ``begin``."""
+    stretches = [(start, stop)]
+    while stretches:
+        low, high = stretches.pop()
+        missing = max(begin - low, 0)
+        if high - low - missing < len(item) - budget:
+            continue
+        match = edit_distance(item, text[low + missing : high].tobytes(), budget, band, missing)
+        if match:
+            edits, end = match
+            first, last = max(low + end - len(item), low, begin), low + end
+            yield first, last, edits
+            stretches += [(low, first), (last, high)]
+
+
+def apart(found: list[tuple[int, int, int]], budget: int) -> list[tuple[int, int, int]]:
+    """Occurrences of one item without those that overlap a closer match by more than ``budget``."""
+    taken: list[tuple[int, int, int]] = []
+    for first, last, edits in sorted(set(found), key=lambda o: (o[2], o[0])):
+        at = bisect.bisect(taken, (first, last, edits))
+        free = at == 0 or taken[at - 1][1] - first <= budget
+        if free and (at == len(taken) or last - taken[at][0] <= budget):
+            taken.insert(at, (first, last, edits))
+    return taken
+
+
 class ItemIndex:
     """The q-grams of some benchmark items, with a small table that rules most of a text out."""
 
     def __init__(self, items: list[tuple[int, str]]):
         known = [(i, folded((text or "").encode()).strip()) for i, text in items]
-        self.items = [(i, text) for i, text in known if len(text) >= 2 * Q]
+        self.items = [(i, text) for i, text in known if len(text) >= Q]
+        #: Items without a q-gram.
+        self.tiny = [(i, text) for i, text in known if 0 < len(text) < Q]
         self.lengths = np.array([len(text) for _, text in self.items], np.int64)
         self.budgets = np.array([edit_budget(len(text)) for _, text in self.items], np.int64)
         self.bands = np.maximum(self.budgets, BAND)
@@ -120,6 +153,20 @@ class ItemIndex:
 
     def search(self, text: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """Occurrences in folded texts laid end to end: text number, item, start, end, edits."""
+        found, data = self.search_grams(text, ends), text.tobytes() if self.tiny else b""
+        for item_id, wanted in self.tiny:
+            at = data.find(wanted)
+            while at >= 0:
+                number = int(np.searchsorted(ends, at, side="right"))
+                begin, last = int(ends[number - 1]) if number else 0, at + len(wanted)
+                whole = last <= ends[number]
+                if whole:
+                    found.append((number, item_id, at - begin, last - begin, 0))
+                at = data.find(wanted, last if whole else at + 1)
+        return found
+
+    def search_grams(self, text: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """:meth:`search` for the items that have q-grams."""
         grams = self.grams(text)
         hits = np.flatnonzero(self.seen[self.slot(grams)])
         if not len(hits) or not len(self.keys):
@@ -148,35 +195,36 @@ class ItemIndex:
         both = found.copy()
         both[:-1] += np.where(place[1:] == place[:-1] + 1, found[1:], 0)
         enough = both >= self.needed[place // bands % len(self.items)]
-        out, last = [], {}
+        seen: dict[int, list[tuple[int, int, int]]] = {}
         for code in place[enough].tolist():
             owner_item, band_number = divmod(code, bands)
             number, which = divmod(owner_item, len(self.items))
-            item_id, wanted = self.items[which]
-            budget, width = int(self.budgets[which]), int(self.bands[which])
-            begin = int(ends[number - 1]) if number else 0
+            wanted, budget, width = self.items[which][1], int(self.budgets[which]), int(self.bands[which])
             start = band_number * width - shift - budget
-            if start < last.get(owner_item, start):
-                continue  # the same occurrence, seen from the next band
-            missing = max(begin - start, 0)
-            region = text[start + missing : min(int(ends[number]), start + len(wanted) + 2 * width + 2 * budget)].tobytes()
-            match = edit_distance(wanted, region, budget, width, missing)
-            if match:
-                edits, end = match
-                last[owner_item] = start + end - budget
-                out.append((number, item_id, max(start + end - len(wanted), begin) - begin, start + end - begin, edits))
+            stop = min(int(ends[number]), start + len(wanted) + 2 * width + 2 * budget)
+            begin = int(ends[number - 1]) if number else 0
+            seen.setdefault(owner_item, []).extend(occurrences(wanted, text, begin, start, stop, budget, width))
+        out = []
+        for owner_item, found in seen.items():
+            number, which = divmod(owner_item, len(self.items))
+            begin = int(ends[number - 1]) if number else 0
+            for first, last, edits in apart(found, int(self.budgets[which])):
+                out.append((number, self.items[which][0], first - begin, last - begin, edits))
         return out
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, shortest: int = 1) -> DataFrame:
     """Where documents hold items of ``benchmark`` (``item_id, text``), edited by up to 8 percent.
 
     Returns ``doc_id, item_id, start, end, edits``, one row per occurrence, with places in bytes of
-    the text; the start is exact for unedited passages. Letter case, in any script, and the kind
-    of white space do not matter, and edits are counted in bytes without them. Items under 16 bytes are left out, since ordinary text holds them by
-    chance, and so are NULL texts. The benchmark is searched for in blocks of a bounded size, each
-    against all documents.
+    the text; the start is exact for unedited passages. Occurrences of one item that overlap count
+    once. Letter case, in any script, and the kind of white space do not matter, and edits are counted
+    in bytes without them. Items under 16 bytes are found only unedited, and those under ``shortest``
+    bytes are not looked for. NULL and empty texts hold nothing, repeated rows are searched
+    repeatedly, and an empty table on either side gives no rows. The benchmark is searched for in
+    blocks of a bounded size, each against all documents.
     """
+    benchmark = benchmark.where(F.octet_length("text") >= shortest)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK) or 1
     schema = "doc_id long, item_id long, start long, end long, edits int"

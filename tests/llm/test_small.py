@@ -204,6 +204,48 @@ def test_benchmark_passages_are_found_in_any_case_length_and_place(spark):
     assert texts[0].encode()[found[0].start : found[0].end].decode() == greek.upper()
 
 
+def test_every_occurrence_of_an_item_is_found(spark):
+    rng = random.Random(9)
+    items = ["".join(rng.choices("abcdefgh ", k=k)).replace("  ", "ab").strip() + "x" for k in (3, 6, 9, 14, 33, 33, 60, 200)]
+    texts, planted = [], set()
+    for number in range(60):
+        text, which = "", rng.randrange(len(items))
+        for _ in range(rng.randint(1, 4)):
+            text += "".join(rng.choices("mnopqr ", k=rng.choice([0, 0, 1, 40])))
+            planted.add((number, which, len(text), len(text) + len(items[which]), 0))
+            text += items[which]
+        texts.append((number, text))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)) + [(99, "")], "item_id long, text string")
+    found = {tuple(r) for r in decontamination.find_benchmark_passages(docs, benchmark).collect()}
+    plain = {(n, i, at, at + len(item), 0) for n, text in texts for i, item in enumerate(items) for at in range(len(text)) if text.startswith(item, at)}
+    assert planted <= plain and found == plain
+    longer = decontamination.find_benchmark_passages(docs, benchmark, shortest=16)
+    assert {r.item_id for r in longer.collect()} == {4, 5, 6, 7}
+    assert decontamination.find_benchmark_passages(docs, benchmark.where("false")).count() == 0
+    assert decontamination.find_benchmark_passages(docs.where("false"), benchmark).count() == 0
+
+
+def test_regular_long_words_stay_apart(spark):
+    # Two words of 1,024 letters that swap a and b, built by repeated doubling.
+    one, other = "a", "b"
+    for _ in range(10):
+        one, other = one + other, other + one
+    rest = " ".join(f"w{n}" for n in range(12))
+    docs = spark.createDataFrame([(1, f"{one} {rest}"), (2, f"{other} {rest}"), (3, f"{one} {rest}")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in word_passages.remove_repeated_words(docs).collect()} == {1: 0, 2: 0, 3: 13}
+    pair = spark.createDataFrame([(1, one), (2, other), (3, one.upper())], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard.similar_documents(pair).collect()} == {1: 1, 2: 2, 3: 1}
+
+
+def test_texts_without_spaces_are_not_remembered_for_ever(monkeypatch):
+    monkeypatch.setattr(token_counts, "REMEMBERED_CHARACTERS", 5_000)
+    counter = token_counts.PrefixCounter(tokenizer_file(PIECES))
+    for start in range(20):
+        counter.count_all([chr(0x4E00 + start) * 3_000])
+    assert sum(map(len, counter.totals)) < 10_000
+
+
 def test_classifiers_reach_their_held_out_labels(spark, sf01):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
     for scored, label in ((quality.document_quality(spark, sf01), "quality"), (toxicity.document_toxicity(spark, sf01), "toxic")):
@@ -216,7 +258,7 @@ def test_no_document_is_lost_without_labels_or_id(spark, docs, texts):
         table = spark.createDataFrame(labels, "doc_id long, toxic int")
         model = toxicity.fit_toxicity(docs, table)
         assert toxicity.keep_clean(docs, model).count() == len(texts)
-        assert not any(r.predicted for r in toxicity.score_toxicity(docs, model).collect())
+        assert {(r.score, r.predicted) for r in toxicity.score_toxicity(docs, model).collect()} == {(0.0, 0)}
     unnamed = spark.createDataFrame([(None, "a text " * 20), (1, "a text " * 20), (None, None)], docs.schema[:2])
     kept = [tuple(r) for r in byte_passages.without_repeats(unnamed).collect()]
     assert sorted(kept, key=str) == sorted([(None, "a text " * 20), (1, "a text " * 20), (None, None)], key=str)

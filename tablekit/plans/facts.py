@@ -375,3 +375,32 @@ def normalised_code_report(spark: SparkSession, warehouse: str, cutoff: str = RE
     return summary.select(
         "colonne1", F.col("n_rows").alias("total"), F.col("mean_value").alias("moyenne")
     ).orderBy(F.col("total").desc())
+
+
+# --- words of the comments ----------------------------------------------------------------------
+
+
+def comment_words(daily_facts: DataFrame) -> DataFrame:
+    """``word, records, refunds, refund_share``: how many records have a word in their comment, and
+    how many of them are refunds.
+
+    Each ``row_id`` counts once, and so does a word within a comment. Letter case and Unicode form
+    don't matter; accents do. A word is a run of letters, marks and digits. Records without an
+    amount are left out.
+    """
+    amount = F.col("colonne2")
+    known = daily_facts.where(amount.isNotNull() & ~F.isnan(amount) & F.col("colonne3").isNotNull())
+    records = known.select("row_id", (amount < 0).alias("refund"), "colonne3").dropDuplicates(["row_id"])
+    # Many records have the same comment, so each text is taken apart once.
+    texts = records.groupBy("colonne3").agg(
+        F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("refund"), 1)).alias("refunds")
+    )
+    words = F.array_distinct(F.regexp_extract_all(folded("colonne3"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
+    counted = texts.select(F.explode(words).alias("word"), "records", "refunds").groupBy("word")
+    totals = counted.agg(F.sum("records").alias("records"), F.sum("refunds").alias("refunds"))
+    return totals.withColumn("refund_share", F.col("refunds") / F.col("records"))
+
+
+def refund_comment_words(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The words of all comments, and which of them go with refunds."""
+    return comment_words(facts(spark, warehouse))

@@ -24,7 +24,8 @@ from tablekit.functions import (
     prefixed,
     query_start_time,
 )
-from tablekit.operators import alias_column, at_least_day, derive_columns, left_join, sort_by, top_k
+from tablekit.operators import alias_column, at_least_day, derive_columns, last_earlier, left_join, sort_by, top_k
+from tablekit.session import staged
 from tablekit.sources import warehouse_table
 
 # Midpoint that score distances are measured from.
@@ -392,3 +393,42 @@ WHERE month >= cohort GROUP BY cohort, month
 def user_cohort_activity(spark: SparkSession, warehouse: str) -> DataFrame:
     """Activity of all users by the month they joined."""
     return cohort_activity(users(spark, warehouse), scores(spark, warehouse))
+
+
+# --- which score a user had at any moment -------------------------------------------------------------
+
+
+def score_history(score_rows: DataFrame) -> DataFrame:
+    """``user_id, score, valid_from, valid_to``: one row per period in which a user's score is unchanged.
+
+    A score holds from its time until the user's next different score; the last period has no end.
+    Of several scores at one moment the highest counts, and rows without a user or a score are left
+    out. Periods are linked through :func:`tablekit.operators.last_earlier`, so a user with very many
+    events is spread over tasks.
+    """
+    given = score_rows.where("user_id is not null and score is not null")
+    given = given.groupBy("user_id", "scored_at").agg(F.max("score").alias("score"))
+    before = last_earlier(given, given, "user_id", "scored_at", ["score"])
+    changes = before.where("earlier is null or earlier.score <> score").select("user_id", "scored_at", "score")
+    changes = staged(changes, "score-changes")
+    ends = last_earlier(changes, changes, "user_id", "scored_at", ["score"]).where("earlier is not null")
+    ends = ends.select("user_id", F.col("earlier.scored_at").alias("valid_from"), F.col("scored_at").alias("valid_to"))
+    periods = changes.withColumnRenamed("scored_at", "valid_from").join(ends, ["user_id", "valid_from"], "left")
+    return periods.select("user_id", "score", "valid_from", "valid_to")
+
+
+SCORE_HISTORY_SQL = """
+WITH given AS (
+    SELECT user_id, scored_at, max(score) AS score FROM scores
+    WHERE user_id IS NOT NULL AND score IS NOT NULL GROUP BY ALL
+), changes AS (
+    SELECT * FROM given QUALIFY score IS DISTINCT FROM lag(score) OVER (PARTITION BY user_id ORDER BY scored_at)
+)
+SELECT user_id, score, scored_at AS valid_from, lead(scored_at) OVER (PARTITION BY user_id ORDER BY scored_at) AS valid_to
+FROM changes
+"""
+
+
+def user_score_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The score history of all users."""
+    return score_history(scores(spark, warehouse))

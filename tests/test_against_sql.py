@@ -49,6 +49,8 @@ CASES = [
     (facts.amount_outliers, facts.OUTLIERS_SQL),
     (facts.codes_monthly_change, facts.MONTHLY_CHANGE_SQL),
     (scores.user_cohort_activity, scores.COHORT_ACTIVITY_SQL),
+    (scores.user_score_history, scores.SCORE_HISTORY_SQL),
+    (orders.revenue_with_subtotals, orders.REVENUE_LEVELS_SQL),
     (events.events_before_errors, events.BEFORE_ERRORS_SQL),
     (orders.parts_bought_together, orders.PARTS_TOGETHER_SQL),
     (facts.latest_deliveries, facts.LATEST_DELIVERIES_SQL),

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 import random
+import unicodedata
 from collections import Counter
 from itertools import combinations
 
@@ -14,6 +15,7 @@ import pytest
 
 from tablekit.operators import items_bought_together, last_earlier, profile_columns, values_at_shares
 from tablekit.plans.csv_ingest import exports_against_facts, valid_records
+from tablekit.plans.facts import refund_comment_words
 from tablekit.plans.profile import warehouse_profile
 from tablekit.sources import read_export_lines
 from tests.conftest import assert_same_multiset
@@ -113,3 +115,17 @@ def test_exports_are_compared_with_the_facts(spark, root, folder, tmp_path):
     records = valid_records(read_export_lines(spark, str(tmp_path / "landing")))
     found = exports_against_facts(records, spark.read.parquet(os.path.join(root, folder, "daily_facts.parquet")))
     assert_same_multiset(found.collect(), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_words_of_comments(spark, root, folder):
+    records = {r["row_id"]: r for r in pq.read_table(os.path.join(root, folder, "daily_facts.parquet")).to_pylist()}
+    counts, refunds = Counter(), Counter()
+    for r in records.values():
+        if r["colonne2"] is not None and r["colonne2"] == r["colonne2"]:
+            text = unicodedata.normalize("NFC", unicodedata.normalize("NFD", r["colonne3"] or "").casefold())
+            words = set("".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in text).split(" ")) - {""}
+            counts.update(words)
+            refunds.update(words if r["colonne2"] < 0 else ())
+    expected = [(word, n, refunds[word], refunds[word] / n) for word, n in counts.items()]
+    assert_same_multiset(refund_comment_words(spark, os.path.join(root, folder)).collect(), expected)

@@ -16,7 +16,7 @@ import pytest
 from tablekit.operators import items_bought_together, last_earlier, profile_columns, values_at_shares
 from tablekit.plans.csv_ingest import exports_against_facts, valid_records
 from tablekit.plans.facts import refund_comment_words
-from tablekit.plans.profile import warehouse_profile
+from tablekit.plans.profile import JOINABLE_TABLES, joinable_columns, warehouse_profile
 from tablekit.sources import read_export_lines
 from tests.conftest import assert_same_multiset
 from tests.test_csv_exports import expected_outcome, write_files
@@ -129,3 +129,18 @@ def test_words_of_comments(spark, root, folder):
             refunds.update(words if r["colonne2"] < 0 else ())
     expected = [(word, n, refunds[word], refunds[word] / n) for word, n in counts.items()]
     assert_same_multiset(refund_comment_words(spark, os.path.join(root, folder)).collect(), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_columns_that_share_values(spark, root, folder):
+    held = {}
+    for table in JOINABLE_TABLES:
+        data = pq.read_table(os.path.join(root, folder, f"{table}.parquet"))
+        for field in data.schema:
+            if str(field.type) in ("int32", "int64", "string", "large_string"):
+                held[table, field.name] = set(data[field.name].to_pylist()) - {None}
+    expected = [
+        (*a, *b, len(held[a]), len(held[a] & held[b]), len(held[a] & held[b]) / len(held[a]))
+        for a in held for b in held if a != b and held[a] & held[b]
+    ]
+    assert_same_multiset(joinable_columns(spark, os.path.join(root, folder)).collect(), expected)

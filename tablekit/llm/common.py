@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablekit.session import new_folder
+from tablekit.session import staged
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -22,7 +22,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def arrow_schema(df: DataFrame, schema: str | StructType) -> pa.Schema:
-    """The Arrow schema of a Spark schema , also one given as text."""
+    """The Arrow schema of a Spark schema, also one given as text."""
     from pyspark.sql.pandas.types import to_arrow_type
 
     fields = df.sparkSession.createDataFrame([], schema).schema.fields
@@ -46,16 +46,6 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared root and read it back.
-
-    This cuts the lineage: a later read needs no executor that took part in the write.
-    """
-    path = new_folder(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """The smallest id that each id of ``edges`` (src, dst) reaches, as ``(id, component_id)``.
 

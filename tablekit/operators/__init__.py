@@ -9,6 +9,7 @@ from tablekit.operators.profile import profile_columns
 from tablekit.operators.projection import alias_column, derive_columns, select_columns
 from tablekit.operators.ranks import values_at_shares
 from tablekit.operators.sampling import bernoulli_sample
+from tablekit.operators.settlement import settle_in_order
 from tablekit.operators.summary import finish_value_partials, summarise_values, value_partials
 
 __all__ = [
@@ -23,6 +24,7 @@ __all__ = [
     "left_join",
     "profile_columns",
     "select_columns",
+    "settle_in_order",
     "sort_by",
     "summarise_values",
     "top_k",

@@ -22,6 +22,7 @@ from tablekit.operators import (
     bernoulli_sample,
     finish_value_partials,
     select_columns,
+    settle_in_order,
     summarise_values,
     value_partials,
     values_at_shares,
@@ -404,3 +405,29 @@ def comment_words(daily_facts: DataFrame) -> DataFrame:
 def refund_comment_words(spark: SparkSession, warehouse: str) -> DataFrame:
     """The words of all comments, and which of them go with refunds."""
     return comment_words(facts(spark, warehouse))
+
+
+# --- refunds and the payments they pay back -----------------------------------------------------
+
+
+def settled_refunds(daily_facts: DataFrame) -> DataFrame:
+    """Each refund with the payment it pays back: ``refund_id, payment_id, colonne1, amount,
+    refund_date, payment_date``.
+
+    A refund takes the earliest payment of the same code and size that is not later than itself and
+    that no earlier refund took. Without one, ``payment_id`` and ``payment_date`` are NULL. Each
+    ``row_id`` counts once; rows without a date or an amount are left out.
+    """
+    amount = F.col("colonne2")
+    known = daily_facts.where(F.col("date").isNotNull() & (amount != 0) & ~F.isnan(amount))
+    records = known.select("row_id", "date", "colonne1", F.abs(amount).alias("size"), (amount < 0).alias("refund"))
+    found = settle_in_order(records.dropDuplicates(["row_id"]), ["colonne1", "size"], "date", "row_id", "refund")
+    return found.selectExpr(
+        "claim.row_id AS refund_id", "offer.row_id AS payment_id", "colonne1", "-size AS amount",
+        "claim.date AS refund_date", "offer.date AS payment_date",
+    )
+
+
+def refunds_matched_to_payments(spark: SparkSession, warehouse: str) -> DataFrame:
+    """All refunds, and which of them no payment accounts for."""
+    return settled_refunds(facts(spark, warehouse))

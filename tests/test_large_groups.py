@@ -13,9 +13,9 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from tablekit.operators import items_bought_together, last_earlier, profile_columns, values_at_shares
+from tablekit.operators import items_bought_together, last_earlier, profile_columns, settle_in_order, values_at_shares
 from tablekit.plans.csv_ingest import exports_against_facts, valid_records
-from tablekit.plans.facts import refund_comment_words
+from tablekit.plans.facts import refund_comment_words, refunds_matched_to_payments
 from tablekit.plans.profile import JOINABLE_TABLES, joinable_columns, warehouse_profile
 from tablekit.sources import read_export_lines
 from tests.conftest import assert_same_multiset
@@ -144,3 +144,43 @@ def test_columns_that_share_values(spark, root, folder):
         for a in held for b in held if a != b and held[a] & held[b]
     ]
     assert_same_multiset(joinable_columns(spark, os.path.join(root, folder)).collect(), expected)
+
+
+def settled_one_by_one(rows):
+    """Each claim with its offer, by trying all offers; rows are (key, day, number, claims)."""
+    offers: dict = {}
+    for key, day, number, claims in sorted(rows, key=lambda r: r[1:3]):
+        if not claims:
+            offers.setdefault(key, []).append((day, number))
+    found = []
+    for key, day, number, claims in sorted(rows, key=lambda r: r[1:3]):
+        if claims:
+            left = offers.get(key, [])
+            found.append((key, day, number, *(left.pop(0) if left and left[0][0] <= day else (None, None))))
+    return found
+
+
+@pytest.mark.parametrize("block_bits", [0, 3, 20])
+def test_claims_are_settled_whatever_the_blocks(spark, block_bits):
+    rng = random.Random(11)
+    start, numbers = dt.date(2024, 2, 27), rng.sample(range(-300, 2000), 900)
+    rows = [(rng.choice(["a", "a", "a", "b", "", None]), start + dt.timedelta(days=rng.randint(0, 12)), n, rng.random() < 0.5) for n in numbers]
+    rows += [("late offer", start, 5000, True), ("late offer", start + dt.timedelta(days=1), 5001, False)]
+    df = spark.createDataFrame([*rows, ("a", None, 9000, True)], "code string, day date, id long, claims boolean")
+    found = settle_in_order(df, ["code"], "day", "id", "claims", block_bits)
+    flat = found.selectExpr("code", "claim.day", "claim.id", "offer.day", "offer.id")
+    assert_same_multiset(flat.collect(), settled_one_by_one(rows))
+    assert settle_in_order(df.where("false"), ["code"], "day", "id", "claims").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refunds_take_the_earliest_payment_left(spark, root, folder):
+    records = {r["row_id"]: r for r in pq.read_table(os.path.join(root, folder, "daily_facts.parquet")).to_pylist()}
+    rows = [
+        ((r["colonne1"], abs(r["colonne2"])), r["date"], r["row_id"], r["colonne2"] < 0)
+        for r in records.values() if r["date"] and r["colonne2"] and r["colonne2"] == r["colonne2"]
+    ]
+    expected = [(n, offer, key[0], -key[1], day, offer_day) for key, day, n, offer_day, offer in settled_one_by_one(rows)]
+    found = refunds_matched_to_payments(spark, os.path.join(root, folder)).collect()
+    assert_same_multiset(found, expected)
+    assert any(r.payment_id for r in found)

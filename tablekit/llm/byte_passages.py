@@ -1,12 +1,11 @@
 """Removing byte passages that an earlier document has, with suffix arrays.
 
 Only text around anchors that documents share can repeat, so only that text is sorted. Each task
-gets the pieces of text that belong to some anchors, sorts the suffixes that begin there, and
-measures the common prefix of neighbours. A scan over these lengths closes the intervals of the
-common-prefix tree at the depth of the window. An interval holds all occurrences of one passage,
-and those outside its smallest document are removed. Passages longer than a piece continue in the
-next piece: where all occurrences have the same byte before them, the passage extends to the
-left, and the runs found in a document join.
+gets the pieces of text that belong to some anchors and builds an enhanced suffix array of them:
+the suffixes in order, and the length of the prefix that neighbours share. A scan with a stack
+closes the intervals of the common-prefix tree. An interval whose occurrences follow different
+bytes is a maximal repeat, with all its occurrences; those outside its smallest document are
+removed. Passages longer than a piece continue in the next one, and the stretches join.
 """
 
 from __future__ import annotations
@@ -27,6 +26,8 @@ WINDOW, NAMED = 50, 20
 PIECE = 2 * WINDOW - NAMED
 #: Suffixes that are sorted at once.
 SORTED = 300_000
+#: Stands for the symbol before a repeat whose occurrences follow different ones.
+ANY_LEFT = 256
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -58,30 +59,65 @@ def _entries(chunk: Chunk, runs: Anchored) -> tuple[np.ndarray, list[np.ndarray]
     return names, [names, chunk.ids[runs.owners[own]], runs.counts[own].astype(np.uint8), pieces]
 
 
-def first_documents(pieces: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """For each window of each piece, the smallest document that has it, as one flat list.
+def repeat_groups(prefixes: np.ndarray, lefts: np.ndarray, least: int) -> np.ndarray:
+    """The maximal repeats in a suffix array, as rows ``(length, begin, end)`` of ranks.
 
-    The windows' suffixes are sorted by their bytes. Neighbours whose common prefix is as long as
-    a window are in one interval.
+    ``prefixes`` has the length of the prefix that each suffix shares with the one ranked before it,
+    and ``lefts`` the symbol before each suffix, or ``ANY_LEFT`` where nothing is known of it. A
+    group holds all suffixes that begin with one repeat of at least ``least`` symbols. Repeats that
+    the same symbol always precedes are left out, since a longer one contains them.
+    """
+    prefixes = np.append(prefixes, 0)
+    deep = prefixes >= least
+    # Where nothing is shared, the scan only has to close the intervals before.
+    visited = np.flatnonzero(deep[1:] | deep[:-1]) + 1
+    depths = np.where(deep, prefixes, 0)[visited]
+    found: list[tuple[int, int, int]] = []
+    open_intervals: list[tuple[int, int, int]] = []  # length, first rank, symbol before all suffixes
+    for rank, depth, left in zip(visited.tolist(), depths.tolist(), lefts[visited - 1].tolist()):
+        begin = rank - 1
+        while open_intervals and open_intervals[-1][0] >= depth:
+            length, begin, before = open_intervals.pop()
+            if before != left:
+                left = ANY_LEFT
+            if length > depth and left == ANY_LEFT:
+                found.append((length, begin, rank))
+        if depth:
+            open_intervals.append((depth, begin, left))
+    return np.array(found, np.int64).reshape(-1, 3)
+
+
+def earlier_windows(pieces: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each piece, one bit per window that a piece of a smaller document has too.
+
+    ``counts`` has the windows of each piece; the bytes behind the last one are zero.
     """
     piece = np.repeat(np.arange(len(pieces)), counts)
     offset = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-    flat = np.concatenate([pieces.ravel(), np.zeros(8, np.uint8)])
-    longs = np.ndarray(len(flat) - 7, ">u8", flat.data, strides=(1,))
-    at = piece * PIECE + offset
-    keys = [longs[at + 8 * k].astype(np.uint64) for k in range(WINDOW // 8)]
-    keys.append(longs[at + 8 * (WINDOW // 8)].astype(np.uint64) >> np.uint64(64 - 8 * (WINDOW % 8)))
-    order = np.lexsort(keys[::-1])
-    shorter = np.zeros(len(order), np.bool_)  # whether the common prefix ends before the window does
-    shorter[0] = True
-    for key in keys:
-        ranked = key[order]
-        shorter[1:] |= ranked[1:] != ranked[:-1]
-    heads = np.flatnonzero(shorter)
-    least = np.minimum.reduceat(owners[piece][order], heads)
-    out = np.empty(len(order), np.int64)
-    out[order] = np.repeat(least, np.diff(heads, append=len(order)))
-    return out
+    padded = np.zeros((len(pieces), 2 * PIECE), np.uint8)
+    padded[:, :PIECE] = pieces
+    text = padded.ravel()
+    suffixes = np.lib.stride_tricks.sliding_window_view(text, PIECE)[piece * 2 * PIECE + offset]
+    sizes = counts[piece] + WINDOW - 1 - offset
+    # Of suffixes that differ only in zeros at their end, the shorter one comes first.
+    order = np.lexsort([sizes, *suffixes.view(">u8").astype(np.uint64).T[::-1]])
+    suffixes, sizes, piece, offset = suffixes[order], sizes[order], piece[order], offset[order]
+    differ = suffixes[1:] != suffixes[:-1]
+    shared = np.where(differ.any(axis=1), differ.argmax(axis=1), PIECE)
+    prefixes = np.append(0, np.minimum(shared, np.minimum(sizes[1:], sizes[:-1])))
+    lefts = np.where(offset > 0, text[piece * 2 * PIECE + offset - 1].astype(np.int64), ANY_LEFT)
+
+    earlier = np.zeros(len(pieces), np.uint64)
+    length, begin, end = repeat_groups(prefixes, lefts, WINDOW).T
+    if len(length):
+        members = end - begin
+        starts = np.cumsum(members) - members
+        rank = np.arange(members.sum()) + np.repeat(begin - starts, members)
+        owner = owners[piece[rank]]
+        later = owner > np.repeat(np.minimum.reduceat(owner, starts), members)
+        windows = (np.uint64(2) << (np.repeat(length, members)[later] - WINDOW).astype(np.uint64)) - np.uint64(1)
+        np.bitwise_or.at(earlier, piece[rank[later]], windows << offset[rank[later]].astype(np.uint64))
+    return earlier
 
 
 def _reply(names: list[pa.Buffer], owners: list[pa.Buffer], counts: list[pa.Buffer], pieces: list[pa.Buffer]) -> list[bytes]:
@@ -110,11 +146,7 @@ def _reply(names: list[pa.Buffer], owners: list[pa.Buffer], counts: list[pa.Buff
         load = np.concatenate([[0], np.cumsum(count[heads])])[same] // SORTED
         cuts = same[np.flatnonzero(np.concatenate([[True], load[1:] != load[:-1]]))]
         for own in np.split(heads, cuts[1:]):
-            least = first_documents(piece[own], count[own], owner[own])
-            ends = np.cumsum(count[own])
-            offset = np.arange(len(least)) - np.repeat(ends - count[own], count[own])
-            bits = (least < np.repeat(owner[own], count[own])).astype(np.uint64) << offset.astype(np.uint64)
-            earlier[own] = np.add.reduceat(bits, ends - count[own])
+            earlier[own] = earlier_windows(piece[own], count[own], owner[own])
     every = (np.uint64(1) << count.astype(np.uint64)) - np.uint64(1)
     earlier = np.where(owner > owner[first], every, earlier[first])
     return [part.tobytes() for part in np.split(earlier, np.cumsum([b.size // 8 for b in names])[:-1])]

@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,19 +76,26 @@ def format_turns(conversations: DataFrame, rank_file: str) -> DataFrame:
     )
 
 
-def loss_mask(turns: list[tuple[int, int, int]]) -> list[int]:
-    """One flag per token of a sequence of turns ``(tokens, loss_from, loss_to)``.
+def loss_mask(tokens: np.ndarray, loss_from: np.ndarray, loss_to: np.ndarray) -> np.ndarray:
+    """For each token of some turns end to end, whether the loss counts for it.
 
-    Each span adds 1 where it begins and takes 1 away where it ends; the running sum is the mask.
+    ``tokens`` has the length of each turn, and the bounds count from the turn's begin. Each span adds
+    1 where it begins and takes 1 away where it ends; the running sum is the mask.
     """
-    from itertools import accumulate
+    begins = np.cumsum(tokens) - tokens
+    steps = np.zeros(int(tokens.sum()) + 1, np.int64)
+    np.add.at(steps, begins + loss_from, 1)
+    np.subtract.at(steps, begins + loss_to, 1)
+    return np.cumsum(steps[:-1]) > 0
 
-    steps, at = [0] * (sum(n for n, _, _ in turns) + 1), 0
-    for tokens, begin, end in turns:
-        steps[at + begin] += 1
-        steps[at + end] -= 1
-        at += tokens
-    return list(accumulate(steps))[:-1]
+
+def learned_ids(ids: list[bytes], loss_from: list[int], loss_to: list[int]) -> Iterator[bytes]:
+    """The ids of each turn that are under the loss mask."""
+    sizes = np.array([len(own) // 4 for own in ids], np.int64)
+    tokens = np.frombuffer(b"".join(ids), np.uint32)
+    mask = loss_mask(sizes, np.array(loss_from, np.int64), np.array(loss_to, np.int64))
+    for end, size in zip(np.cumsum(sizes).tolist(), sizes.tolist()):
+        yield tokens[end - size : end][mask[end - size : end]].tobytes()
 
 
 def read_turn(ids: bytes, rank_file: str) -> tuple[str, str, str]:
@@ -123,12 +131,13 @@ def conversation_digests(turns: DataFrame, rank_file: str) -> DataFrame:
 
         for batch in batches:
             done, rows = [], batch.to_pydict()
-            for conv_id, ids, begin, end in zip(*(rows[c] for c in ("conv_id", "ids", "loss_from", "loss_to"))):
+            learned_turns = learned_ids(rows["ids"], rows["loss_from"], rows["loss_to"])
+            for conv_id, ids, own_learned in zip(rows["conv_id"], rows["ids"], learned_turns):
                 if current is None or current[0] != conv_id:
                     done += [current] if current else []
                     current = [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
                 role, text, formatted = read_turn(ids, rank_file)
-                learned = unescape(encoder.text(ids[4 * begin : 4 * end]))
+                learned = unescape(encoder.text(own_learned))
                 current[1] += 1
                 current[2].update(f"{role}\n{text}\n".encode())
                 current[3] += len(learned)

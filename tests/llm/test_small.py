@@ -157,10 +157,12 @@ def test_chat_is_read_back_whatever_a_text_holds(spark):
     formatted = chat.format_turns(table, tokenizer_file(RANKS))
     rows = sorted(formatted.collect(), key=lambda r: r.position)
     assert [chat.read_turn(bytes(r.ids), tokenizer_file(RANKS))[1] for r in rows] == [t or "" for t in said]
-    mask = chat.loss_mask([(len(r.ids) // 4, r.loss_from, r.loss_to) for r in rows])
-    assert sum(mask) == sum(r.loss_to - r.loss_from for r in rows)
+    sizes, begins, ends = np.array([(len(r.ids) // 4, r.loss_from, r.loss_to) for r in rows]).T
+    expected = [begin <= at < end for size, begin, end in zip(sizes, begins, ends) for at in range(size)]
+    assert chat.loss_mask(sizes, begins, ends).tolist() == expected
     digest = chat.conversation_digests(formatted, tokenizer_file(RANKS)).first()
     assert digest.loss_sha256 == hashlib.sha256("".join(t or "" for t in said[1::2]).encode()).hexdigest()
+    assert chat.conversation_digests(chat.format_turns(table.where("false"), tokenizer_file(RANKS)), tokenizer_file(RANKS)).count() == 0
 
 
 def test_near_vectors_match_all_cosines(spark):

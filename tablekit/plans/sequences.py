@@ -56,14 +56,14 @@ def powers(ids: DataFrame, up_to: int = POWERS_UP_TO) -> DataFrame:
     """``id``, ``squared``, ``cubed``, ``is_even`` for ids up to ``up_to``."""
     i = F.col("id")
     derived = derive_columns(
-        ids,
+        ids.where(i <= up_to),
         [
             ("squared", checked_multiply(i, i)),
             ("cubed", checked_multiply(checked_multiply(i, i), i)),
             ("is_even", is_even(i)),
         ],
     )
-    return select_columns(derived.where(i <= up_to), "id", "squared", "cubed", "is_even")
+    return select_columns(derived, "id", "squared", "cubed", "is_even")
 
 
 POWERS_SQL = """

@@ -38,9 +38,10 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, without a trailing slash.
 
-    On a local session where the setting is absent a temporary folder is created once per
-    application and registered as the checkpoint directory. On a cluster the setting is
-    required, because a machine-local folder is not visible to the executors.
+    Without the setting, the folder given to ``SparkContext.setCheckpointDir`` counts. On a local
+    session that has neither, a temporary folder is created once per application and registered as
+    the checkpoint directory. On a cluster one of the two is required, because a machine-local folder
+    is not visible to the executors.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if root:
@@ -48,6 +49,9 @@ def shared_root(spark: SparkSession) -> str:
     app = spark.sparkContext.applicationId
     if app in _LOCAL_ROOTS:
         return _LOCAL_ROOTS[app]
+    given = spark.sparkContext.getCheckpointDir()
+    if given:
+        return given.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage "

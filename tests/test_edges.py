@@ -13,6 +13,7 @@ from tablekit.catalog import register_view, sql_query
 from tablekit.functions import checked_multiply, is_even, nonnegative_mod, prefixed
 from tablekit.operators import at_least_day, at_most, derive_columns, left_join, sort_by, summarise_values
 from tablekit.plans.exports import export_csv
+from tablekit.plans.sequences import powers
 from tablekit.sources import sequence
 from tablekit.session import new_folder
 
@@ -33,6 +34,11 @@ def test_integer_overflow_is_an_error(spark):
         df.where("id = 2097152").select(cube.alias("c")).collect()
 
 
+def test_powers_ignore_ids_that_are_not_asked_for(spark):
+    ids = spark.createDataFrame([(2,), (2097152,), (None,)], "id bigint")
+    assert [tuple(r) for r in powers(ids).collect()] == [(2, 4, 8, True)]
+
+
 def test_remainder_is_never_negative(spark):
     df = spark.createDataFrame([(-7,), (0,), (7,), (None,), (-1,)], "a bigint")
     got = [r.m for r in df.select(nonnegative_mod(F.col("a"), 5).alias("m")).collect()]

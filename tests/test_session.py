@@ -18,7 +18,7 @@ class _Conf:
 
 class _Context:
     def __init__(self, values):
-        self.applicationId = "app-test"
+        self.applicationId = f"app-{id(self)}"
         self._values = values
         self.checkpoint = None
 
@@ -28,6 +28,9 @@ class _Context:
     def setCheckpointDir(self, path):
         self.checkpoint = path
 
+    def getCheckpointDir(self):
+        return self.checkpoint
+
 
 class _Session:
     def __init__(self, values):
@@ -41,6 +44,12 @@ def test_the_cluster_setting_is_used_as_it_is():
     assert session.new_folder(fake, "x").startswith("hdfs:///shared/ck/tablekit/x-")
 
 
+def test_a_checkpoint_folder_set_on_the_context_counts():
+    fake = _Session({"spark.master": "yarn"})
+    fake.sparkContext.setCheckpointDir("hdfs:///own/ck/")
+    assert session.shared_root(fake) == "hdfs:///own/ck"
+
+
 def test_a_cluster_without_the_setting_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_root(_Session({"spark.master": "yarn"}))

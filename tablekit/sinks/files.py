@@ -12,8 +12,8 @@ CSV is written so that reading it back with the table's schema gives every value
   the unquoted empty field to NULL (:data:`NULL_MARK`);
 - timestamps keep microseconds (the default pattern keeps milliseconds);
 - text with line breaks is quoted, so the reader parses records across lines
-  (``multiLine``). Every part file is then read by one task, which keeps parallelism at the
-  number of files written.
+  (``multiLine``). Every part file is then read by one task, so a file gets no more than
+  :data:`ROWS_PER_FILE` rows, however many a task writes.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from pyspark.sql.types import StructType
 # A text value equal to this mark would also read as NULL.
 NULL_MARK = "\u0000<null>\u0000"
 
+# At a few hundred bytes a row, files of some tens of megabytes.
+ROWS_PER_FILE = 100_000
+
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -49,7 +52,7 @@ def write_parquet_partitioned(df: DataFrame, path: str, column: str, mode: str |
 
 def write_csv(df: DataFrame, path: str, mode: str | None = None) -> None:
     """Write ``df`` as CSV with a header line in each part file; see the module notes."""
-    df.write.mode(mode or "errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode or "errorifexists").options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv_exact(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -16,6 +16,7 @@ from tablekit.plans.exports import export_csv
 from tablekit.plans.sequences import powers
 from tablekit.sources import sequence
 from tablekit.session import new_folder
+from tablekit.sinks.files import ROWS_PER_FILE
 
 
 def test_sequence_runs_from_one_to_n(spark):
@@ -116,6 +117,13 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert any(name.endswith(".csv") for name in os.listdir(folder.removeprefix("file:")))
 
 
+def test_csv_files_hold_no_more_rows_than_one_task_should_read(spark):
+    folder = new_folder(spark, "many-rows-csv")
+    back = export_csv(spark.range(0, 2 * ROWS_PER_FILE + 1, 1, 1), folder)
+    assert sum(name.endswith(".csv") for name in os.listdir(folder.removeprefix("file:"))) == 3
+    assert back.distinct().count() == 2 * ROWS_PER_FILE + 1
+
+
 def test_second_registration_wins(spark):
     name = "v_" + uuid.uuid4().hex[:8]
     register_view(spark.createDataFrame([(1,)], "a int"), name)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.session import staged
+from tablekit.session import small_tasks, staged
 
 #: Items from which a basket is large.
 LARGE = 1000
@@ -33,6 +33,12 @@ def items_bought_together(df: DataFrame, basket: str, item: str, least: int = 2,
     """
     if least < 2:
         raise ValueError("pairs that occur once are not looked for")
+    # A task makes several pairs of each row that it reads.
+    with small_tasks(df.sparkSession):
+        return staged(_bought_together(df, basket, item, least, large), "items-together")
+
+
+def _bought_together(df: DataFrame, basket: str, item: str, least: int, large: int) -> DataFrame:
     held = df.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
     held = staged(held, "basket-items")
     baskets = held.select("basket").distinct().count()

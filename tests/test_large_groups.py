@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import importlib
 import math
 import os
 import random
@@ -17,6 +18,7 @@ from tablekit.operators import items_bought_together, last_earlier, profile_colu
 from tablekit.plans.csv_ingest import exports_against_facts, valid_records
 from tablekit.plans.facts import refund_comment_words, refunds_matched_to_payments
 from tablekit.plans.profile import JOINABLE_TABLES, joinable_columns, warehouse_profile
+from tablekit.session import SMALL_TASKS, small_tasks, staged
 from tablekit.sources import read_export_lines
 from tests.conftest import assert_same_multiset
 from tests.test_csv_exports import expected_outcome, write_files
@@ -184,3 +186,36 @@ def test_refunds_take_the_earliest_payment_left(spark, root, folder):
     found = refunds_matched_to_payments(spark, os.path.join(root, folder)).collect()
     assert_same_multiset(found, expected)
     assert any(r.payment_id for r in found)
+
+
+def task_settings(spark):
+    return {key: spark.conf.get(key) for key in SMALL_TASKS}
+
+
+HEAVY = {
+    "tablekit.operators.pairs": lambda df: items_bought_together(df, "code", "id"),
+}
+
+
+@pytest.mark.parametrize("module", HEAVY)
+def test_heavy_steps_run_in_small_tasks(spark, monkeypatch, module):
+    before, seen = task_settings(spark), []
+    monkeypatch.setattr(importlib.import_module(module), "staged", lambda *a: seen.append(task_settings(spark)) or staged(*a))
+    rows = [(n, n % 2, dt.date(2024, 1, 1), n > 2) for n in range(5)]
+    HEAVY[module](spark.createDataFrame(rows, "id bigint, code bigint, day date, claims boolean"))
+    assert seen and all(int(found[key]) <= most for found in seen for key, most in SMALL_TASKS.items())
+    assert task_settings(spark) == before
+
+
+def test_settings_for_smaller_tasks_are_kept(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        for given, inside in (("1m", "1m"), ("2 GB", str(SMALL_TASKS[key])), ("4096", "4096")):
+            spark.conf.set(key, given)
+            with pytest.raises(ZeroDivisionError), small_tasks(spark):
+                assert spark.conf.get(key) == inside
+                raise ZeroDivisionError
+            assert spark.conf.get(key) == given
+    finally:
+        spark.conf.set(key, before)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.session import small_tasks, staged
+
 
 def settle_in_order(
     rows: DataFrame, keys: Sequence[str], day: str, number: str, claims: str, block_bits: int = 20
@@ -60,4 +62,6 @@ def settle_in_order(
     pairs = known.withColumn("__slot", slot).groupBy(*keys, "__slot").agg(
         F.max(F.when(F.col(claims), row)).alias("claim"), F.max(F.when(~F.col(claims), row)).alias("offer")
     )
-    return pairs.where(F.col("claim").isNotNull()).drop("__slot")
+    # A task sorts and groups the rows that it reads several times over.
+    with small_tasks(rows.sparkSession):
+        return staged(pairs.where(F.col("claim").isNotNull()).drop("__slot"), "settled-claims")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
 
+from tablekit.session import small_tasks, staged
+
 
 def _as_text(df: DataFrame, name: str) -> Column:
     column, kind = F.col(f"`{name}`"), df.schema[name].dataType
@@ -42,4 +44,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
                 F.max(value.cast(kind)).cast("string").alias("max_value"),
             )
         )
-    return values.agg(F.array(*figures).alias("rows")).select(F.explode("rows").alias("row")).select("row.*")
+    rows = values.agg(F.array(*figures).alias("rows")).select(F.explode("rows").alias("row")).select("row.*")
+    # A task holds every distinct value of the rows that it reads.
+    with small_tasks(df.sparkSession):
+        return staged(rows, "column-profile")

@@ -195,6 +195,7 @@ def task_settings(spark):
 HEAVY = {
     "tablekit.operators.pairs": lambda df: items_bought_together(df, "code", "id"),
     "tablekit.operators.settlement": lambda df: settle_in_order(df, ["code"], "day", "id", "claims"),
+    "tablekit.operators.profile": profile_columns,
 }
 
 

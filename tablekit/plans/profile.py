@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tablekit.operators import profile_columns
-from tablekit.session import staged
+from tablekit.session import small_tasks, staged
 from tablekit.sources import warehouse_table
 
 PROFILED_TABLES = ("daily_facts", "users", "scores")
@@ -51,7 +51,9 @@ def shared_values(tables: Mapping[str, DataFrame]) -> DataFrame:
             parts.append(df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*").dropna().distinct())
     values = functools.reduce(DataFrame.union, parts).groupBy("text", "value")
     sets = values.agg(F.sort_array(F.collect_set("place")).alias("places")).groupBy("places")
-    sets = staged(sets.agg(F.count(F.lit(1)).alias("n")), "column-sets")
+    # A task holds every distinct value of the rows that it reads.
+    with small_tasks(parts[0].sparkSession):
+        sets = staged(sets.agg(F.count(F.lit(1)).alias("n")), "column-sets")
     pairs = sets.select(F.explode("places").alias("place"), "places", "n").select("place", F.explode("places").alias("other"), "n")
     found = pairs.groupBy("place", "other").agg(F.sum("n").alias("found_values"))
     own = found.where("place = other").select("place", F.col("found_values").alias("distinct_values"))

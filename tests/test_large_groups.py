@@ -17,7 +17,7 @@ import pytest
 from tablekit.operators import items_bought_together, last_earlier, profile_columns, settle_in_order, values_at_shares
 from tablekit.plans.csv_ingest import exports_against_facts, valid_records
 from tablekit.plans.facts import refund_comment_words, refunds_matched_to_payments
-from tablekit.plans.profile import JOINABLE_TABLES, joinable_columns, warehouse_profile
+from tablekit.plans.profile import JOINABLE_TABLES, joinable_columns, shared_values, warehouse_profile
 from tablekit.session import SMALL_TASKS, small_tasks, staged
 from tablekit.sources import read_export_lines
 from tests.conftest import assert_same_multiset
@@ -196,6 +196,7 @@ HEAVY = {
     "tablekit.operators.pairs": lambda df: items_bought_together(df, "code", "id"),
     "tablekit.operators.settlement": lambda df: settle_in_order(df, ["code"], "day", "id", "claims"),
     "tablekit.operators.profile": profile_columns,
+    "tablekit.plans.profile": lambda df: shared_values({"table": df}),
 }
 
 

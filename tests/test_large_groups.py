@@ -214,7 +214,7 @@ def test_settings_for_smaller_tasks_are_kept(spark):
     key = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(key)
     try:
-        for given, inside in (("1m", "1m"), ("2 GB", str(SMALL_TASKS[key])), ("4096", "4096")):
+        for given, inside in (("1m", "1m"), ("2gb", str(SMALL_TASKS[key])), ("4096", "4096")):
             spark.conf.set(key, given)
             with pytest.raises(ZeroDivisionError), small_tasks(spark):
                 assert spark.conf.get(key) == inside
